@@ -1,0 +1,139 @@
+"""Planar polygon clipping against a convex window, with NumPy.
+
+Rings are (n, 2) arrays of (x, y); a closing repeat of the first vertex is
+accepted and ignored.  Clipping a ring, convex or not, against a convex
+window with the Sutherland-Hodgman method (1974) gives a ring whose area is
+the exact area of the intersection; where the intersection has several
+pieces they are joined by zero-width bridges along the window's edges.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def open_ring(ring) -> np.ndarray:
+    r = np.asarray(ring, dtype=float).reshape(-1, 2)
+    if len(r) > 1 and np.array_equal(r[0], r[-1]):
+        r = r[:-1]
+    return r
+
+
+def signed_area(ring) -> float:
+    r = open_ring(ring)
+    if len(r) < 3:
+        return 0.0
+    x, y = r[:, 0], r[:, 1]
+    return 0.5 * float(np.dot(x, np.roll(y, -1)) - np.dot(np.roll(x, -1), y))
+
+
+def ccw(ring) -> np.ndarray:
+    r = open_ring(ring)
+    return r if signed_area(r) >= 0 else r[::-1]
+
+
+def _clip_half_plane(p: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    if len(p) == 0:
+        return p
+    d = b - a
+    s = d[0] * (p[:, 1] - a[1]) - d[1] * (p[:, 0] - a[0])
+    q = np.roll(p, -1, axis=0)
+    sq = np.roll(s, -1)
+    inside = s >= 0
+    crosses = inside != (sq >= 0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        t = np.where(crosses, s / (s - sq), 0.0)
+    x = p + t[:, None] * (q - p)
+    both = np.stack([p, x], axis=1)
+    keep = np.stack([inside, crosses], axis=1)
+    return both[keep]
+
+
+def clip_ring(ring, window: np.ndarray) -> np.ndarray:
+    """The part of ``ring`` inside the convex ccw ``window``, as an open ring."""
+    p = open_ring(ring)
+    w = open_ring(window)
+    for i in range(len(w)):
+        p = _clip_half_plane(p, w[i], w[(i + 1) % len(w)])
+        if len(p) == 0:
+            break
+    return p
+
+
+def clip_polygon_parts(parts, window: np.ndarray):
+    """Clip a (multi)polygon given as parts of rings (ring 0 the shell).
+
+    Returns (area of the intersection, list of clipped parts as closed rings).
+    """
+    total = 0.0
+    pieces = []
+    for part in parts:
+        if not part:
+            continue
+        shell = clip_ring(part[0], window)
+        a_shell = abs(signed_area(shell))
+        if a_shell <= 0.0:
+            continue
+        rings = [shell]
+        a = a_shell
+        for hole in part[1:]:
+            h = clip_ring(hole, window)
+            ah = abs(signed_area(h))
+            if ah > 0.0:
+                a -= ah
+                rings.append(h)
+        total += a
+        pieces.append([np.vstack([r, r[:1]]) for r in rings])
+    return total, pieces
+
+
+def region_area(parts) -> float:
+    """Area of shells minus holes, planar."""
+    total = 0.0
+    for part in parts:
+        if not part:
+            continue
+        total += abs(signed_area(part[0])) - sum(abs(signed_area(h)) for h in part[1:])
+    return total
+
+
+def point_in_region(x: np.ndarray, y: np.ndarray, parts) -> np.ndarray:
+    """Closed-region test: inside or on a shell, and not strictly inside a hole.
+
+    Even-odd ray casting per ring, with points on a ring's boundary counted as
+    on it (inside a shell, outside a hole's interior).
+    """
+    x = np.asarray(x, dtype=float)
+    y = np.asarray(y, dtype=float)
+    result = np.zeros(x.shape, dtype=bool)
+    for part in parts:
+        if not part:
+            continue
+        in_shell, on_shell = _ring_test(x, y, part[0])
+        ok = in_shell | on_shell
+        for hole in part[1:]:
+            in_hole, on_hole = _ring_test(x, y, hole)
+            ok &= ~(in_hole & ~on_hole)
+        result |= ok
+    return result
+
+
+def _ring_test(x, y, ring):
+    r = open_ring(ring)
+    inside = np.zeros(x.shape, dtype=bool)
+    on = np.zeros(x.shape, dtype=bool)
+    n = len(r)
+    for i in range(n):
+        x1, y1 = r[i]
+        x2, y2 = r[(i + 1) % n]
+        cond = (y1 > y) != (y2 > y)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            xint = (x2 - x1) * (y - y1) / (y2 - y1) + x1
+        inside ^= cond & (x < xint)
+        cross = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
+        within = (
+            (np.minimum(x1, x2) <= x) & (x <= np.maximum(x1, x2))
+            & (np.minimum(y1, y2) <= y) & (y <= np.maximum(y1, y2))
+        )
+        on |= within & (np.abs(cross) <= 1e-15 * max(1.0, abs(x2 - x1) + abs(y2 - y1)))
+    return inside, on

@@ -431,3 +431,34 @@ def access_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected.write.mode("overwrite").parquet(f"{where}/rejected_units")
     accepted.write.mode("overwrite").parquet(f"{where}/grants")
     return spark.read.parquet(f"{where}/grants")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Extras outside the allow-list, or held by a read-only principal.
+AUDIT_EXTRAS_SQL = """
+WITH e AS (SELECT DISTINCT catalog_name, schema_name, principal, privilege FROM extra_grants)
+SELECT *, 'privilege_not_allowed' AS reason FROM e
+WHERE privilege NOT IN ('APPLY_TAG', 'CREATE_FUNCTION', 'CREATE_MATERIALIZED_VIEW', 'CREATE_TABLE',
+                        'EXECUTE', 'READ_VOLUME', 'SELECT')
+UNION ALL
+SELECT *, 'readonly_holder' AS reason FROM e WHERE suffix(principal, 'Readonly')
+"""
+
+# Assignments whose catalog, or else schema, does not exist.
+SECURABLE_MISSING_SQL = """
+WITH t AS (SELECT DISTINCT level, catalog_name, schema_name, object_name FROM access_assignments),
+c AS (SELECT DISTINCT catalog_name FROM securables WHERE schema_name IS NULL),
+s AS (SELECT DISTINCT catalog_name, schema_name FROM securables WHERE schema_name IS NOT NULL),
+m AS (
+  SELECT t.*, CASE WHEN c.catalog_name IS NULL THEN 'catalog'
+                   WHEN t.level <> 'catalog' AND s.catalog_name IS NULL THEN 'schema' END AS missing
+  FROM t LEFT JOIN c ON t.catalog_name = c.catalog_name
+         LEFT JOIN s ON t.catalog_name = s.catalog_name AND t.schema_name = s.schema_name)
+SELECT * FROM m WHERE missing IS NOT NULL
+"""
+
+# Securables whose catalog starts with the literal prefix.
+SECURABLES_BY_PREFIX_SQL = """
+SELECT catalog_name, schema_name FROM securables WHERE starts_with(catalog_name, 'westeurope_test')
+"""

@@ -251,3 +251,50 @@ __all__ = [
     "duration_quantiles",
     "preview",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Flagship report over ``trip_records``.
+DAILY_PASSENGERS_SQL = """
+SELECT Vendor, CAST(timezone('UTC', Pickup_DateTime) AS DATE) AS Pickup_Date,
+       AVG(Passenger_Count) AS Average_Passengers
+FROM trip_records
+WHERE Pickup_DateTime >= TIMESTAMPTZ '2019-12-01 00:00:00+00'
+  AND Pickup_DateTime < TIMESTAMPTZ '2020-01-01 00:00:00+00'
+  AND Vendor IS NOT NULL
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""
+
+# Daily measures per vendor for December 2019.
+DAILY_MEASURES_SQL = """
+SELECT Vendor, CAST(timezone('UTC', Pickup_DateTime) AS DATE) AS Pickup_Date,
+       COUNT(*) AS trips,
+       AVG(Passenger_Count) AS Average_Passengers,
+       AVG(Trip_Distance) AS Average_Distance,
+       AVG(CAST(floor(epoch(Dropoff_DateTime)) AS BIGINT) - CAST(floor(epoch(Pickup_DateTime)) AS BIGINT)) AS Average_Duration,
+       SUM(Tip_Amount) AS Total_Tip
+FROM trip_records
+WHERE Pickup_DateTime >= TIMESTAMPTZ '2019-12-01 00:00:00+00'
+  AND Pickup_DateTime < TIMESTAMPTZ '2020-01-01 00:00:00+00'
+  AND Vendor IS NOT NULL
+GROUP BY 1, 2
+"""
+
+# Trips and average passengers per vendor and UTC pickup month.
+MONTHLY_PASSENGERS_SQL = """
+SELECT Vendor,
+       CAST(year(timezone('UTC', Pickup_DateTime)) AS INTEGER) AS Pickup_Year,
+       CAST(month(timezone('UTC', Pickup_DateTime)) AS INTEGER) AS Pickup_Month,
+       COUNT(*) AS trips, AVG(Passenger_Count) AS Average_Passengers
+FROM trip_records
+WHERE Vendor IS NOT NULL AND Pickup_DateTime IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+# Groups of fully equal raw rows; GROUP BY treats nulls as equal.
+EXACT_DUPLICATES_SQL = """
+SELECT *, COUNT(*) AS copies FROM trip_records
+GROUP BY ALL HAVING COUNT(*) > 1
+"""
