@@ -46,3 +46,38 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one of the project's Parquet tables from ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on Python workers, once per context.
+
+    Jobs with pandas UDFs import ``lakeloom`` inside tasks; the package is
+    zipped into the shared folder and added with ``addPyFile``.  On a cluster
+    whose shared folder is a remote file system, submit the package with
+    ``spark.submit.pyFiles`` instead; nothing is shipped from here then.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_root(spark)}/py/{uuid.uuid4().hex}/lakeloom.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        _SHIPPED.add(app)
+        return
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w") as z:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(local)
+    _SHIPPED.add(app)
