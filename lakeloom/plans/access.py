@@ -433,7 +433,7 @@ def access_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{where}/grants")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check queries in DuckDB SQL
 
 # Extras outside the allow-list, or held by a read-only principal.
 AUDIT_EXTRAS_SQL = """

@@ -253,7 +253,7 @@ __all__ = [
 ]
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check queries in DuckDB SQL
 
 # Flagship report over ``trip_records``.
 DAILY_PASSENGERS_SQL = """
