@@ -9,9 +9,12 @@ Every run takes a fresh sub-folder so that concurrent runs never collide.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,32 +55,31 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on Python workers, once per context.
+    """Make this package importable on Python workers, once per application.
 
-    Jobs with pandas UDFs import ``lakeloom`` inside tasks; the package is
-    zipped into the shared folder and added with ``addPyFile``.  On a cluster
-    whose shared folder is a remote file system, submit the package with
-    ``spark.submit.pyFiles`` instead; nothing is shipped from here then.
+    Jobs with Python stages import ``lakeloom`` inside tasks.  The package is
+    zipped beside the driver's other scratch files and handed to ``addPyFile``;
+    Spark's own file service then brings it to every executor, also to those
+    that join later, whatever kind of storage the cluster uses.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_root(spark)}/py/{uuid.uuid4().hex}/lakeloom.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        _SHIPPED.add(app)
+    if sc.applicationId in _SHIPPED:
         return
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w") as z:
-        for root, _, files in os.walk(pkg):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(root, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(local)
-    _SHIPPED.add(app)
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="lakeloom-")) / "lakeloom.zip"
+    with zipfile.ZipFile(archive, "w") as z:
+        for source in sorted(package.rglob("*.py")):
+            z.write(source, source.relative_to(package.parent))
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(sc.applicationId)
+
+
+def stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    The copy outlives the loss of any executor and cuts the lineage, so steps
+    that need a result more than once neither recompute nor cache it.
+    """
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
