@@ -71,15 +71,16 @@ def _plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return sized.where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).mapInPandas(run, "a bigint, b bigint")
 
 
-def _texts(wanted: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """One text of each class in ``wanted``."""
+def _texts(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """One text of each class in ``pairs``."""
     spark = docs.sparkSession
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     first = stored(spark, classes.join(wanted, "class").select("class", F.col("doc_id").alias("id"), F.col("text_key").alias("key")), "near_duplicate_wanted")
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     return stored(spark, keyed.join(first, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))).select("class", "text"), "near_duplicate_texts")
 
 
-def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` whose full sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,8 +93,6 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle_words:
                 keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    texts = _texts(ends, classes, docs)
     side = lambda n: texts.select(F.col("class").alias(n), F.col("text").alias(f"text_{n}"))
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint").distinct()
 
@@ -115,14 +114,13 @@ def shared_elements(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def _links_in_clusters(members: DataFrame, classes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _links_in_clusters(members: DataFrame, classes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links between components of a cluster; ``members`` has class, cluster, component."""
-    spark = docs.sparkSession
+    spark = members.sparkSession
     sized = members.join(classes.select("class", "n_shingles"), "class")
     clusters = sized.groupBy("cluster").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     several = clusters.where("low <> high").select("cluster", F.ceil("blocks").cast("int").alias("blocks"))
     dealt = stored(spark, members.join(several, "cluster").withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int")), "near_duplicate_clusters")
-    texts = _texts(dealt.select("class"), classes, docs)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     meeting = dealt.withColumn("other", other).join(texts, "class").select("cluster", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "class", "component", "text")
 
@@ -180,13 +178,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     shared = stored(spark, placed.join(buckets, "bucket"), "near_duplicate_buckets")
     pairs = shared.where("class <> head").select(F.col("head").alias("a"), F.col("class").alias("b")).distinct()
     plausible = stored(spark, _plausible(pairs, classes, percent), "near_duplicate_pairs")
-    links = stored(spark, _links(plausible, classes, docs, shingle_words, percent), "near_duplicate_links")
+    texts = _texts(plausible, classes, docs)
+    links = stored(spark, _links(plausible, texts, shingle_words, percent), "near_duplicate_links")
     found, clusters = connected_components(links), connected_components(plausible)
 
     members = clusters.select(F.col("node").alias("class"), F.col("component").alias("cluster")).join(found, F.col("class") == F.col("node"), "left").select("class", "cluster", F.coalesce("component", "class").alias("component"))
-    inside = _links_in_clusters(members, classes, docs, shingle_words, percent)
+    inside = _links_in_clusters(members, classes, texts, shingle_words, percent)
     across = stored(spark, _plausible(_across_clusters(shared, clusters, classes, percent), classes, percent), "near_duplicate_pairs")
-    links = links.unionByName(inside).unionByName(_links(across, classes, docs, shingle_words, percent))
+    links = links.unionByName(inside).unionByName(_links(across, _texts(across, classes, docs), shingle_words, percent))
     found = connected_components(links)
 
     grouped = classes.join(found, F.col("class") == F.col("node"), "left").select("set_key", "doc_id", F.coalesce("component", "class").alias("component"))
