@@ -9,10 +9,10 @@ repeat, so the library encodes a small share of the text and the rest is lookup.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 #: Chunks that one generation of the table holds, and characters of text cut at a time.
-GENERATION = 250_000
+GENERATION = 400_000
 PIECE_CHARS = 1_000_000
 
 
@@ -39,13 +39,14 @@ class ChunkTable:
             start = found.start() + 1
         yield text[start:] if start else text
 
-    def _learn(self, chunks: set[str]) -> None:
-        missing = chunks.difference(self.young)
-        if not missing:
-            return
+    def _chunks(self, text: str) -> list[str]:
+        if len(text) <= PIECE_CHARS:
+            return self.chunk.findall(text)
+        return [chunk for piece in self._pieces(text) for chunk in self.chunk.findall(piece)]
+
+    def _learn(self, missing: Collection[str]) -> None:
         if len(self.young) + len(missing) > GENERATION:
             self.old, self.young = self.young, {}
-            missing = chunks
         new = []
         for chunk in missing:
             ids = self.old.get(chunk)
@@ -57,10 +58,17 @@ class ChunkTable:
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as packed 32-bit integers in machine order."""
-        out = []
-        cut = [[self.chunk.findall(piece) for piece in self._pieces(text)] for text in texts]
-        self._learn({chunk for pieces in cut for chunks in pieces for chunk in chunks})
-        look = self.young.__getitem__
-        for pieces in cut:
-            out.append(b"".join([b"".join(map(look, chunks)) for chunks in pieces]))
-        return out
+        look = self.young.get
+        cut = [self._chunks(text) for text in texts]
+        found = [list(map(look, chunks)) for chunks in cut]
+        missing: dict[str, None] = {}
+        for chunks, ids in zip(cut, found, strict=True):
+            if None in ids:
+                missing.update((chunk, None) for chunk, known in zip(chunks, ids, strict=True) if known is None)
+        if missing:
+            self._learn(missing.keys())
+            learned = self.young
+            for chunks, ids in zip(cut, found, strict=True):
+                if None in ids:
+                    ids[:] = [learned[chunk] if known is None else known for chunk, known in zip(chunks, ids, strict=True)]
+        return [b"".join(ids) for ids in found]

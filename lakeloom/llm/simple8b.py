@@ -25,8 +25,8 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = len(values)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.uint64)
-    at = np.arange(n, dtype=np.int64)
-    block_end = np.minimum((at // BLOCK + 1) * BLOCK, n)
+    at = np.arange(n, dtype=np.int32)
+    block_end = np.minimum((at // BLOCK + 1) * BLOCK, n).astype(np.int32)
     # For each position the selector of the fullest word that can start there.
     selector = np.full(n, ESCAPE, np.uint8)
     widest = int(values.max()).bit_length()
@@ -34,7 +34,7 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         count, width = int(COUNTS[s]), int(WIDTHS[s])
         fits = at + count <= block_end
         if width < widest:
-            wide = np.where(values >> np.uint64(width) != 0, at, n)
+            wide = np.where(values >> np.uint64(width) != 0, at, np.int32(n))
             fits &= np.minimum.accumulate(wide[::-1])[::-1] >= at + count
         selector[fits] = s
         if not fits.any():

@@ -40,6 +40,9 @@ PACK_SCHEMA = (
 )
 #: Unicode white space, by which byte-level pre-tokenisation splits.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: A split never runs from one of these letters into one of these marks or digits.
+LETTER, MARK = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", r"!-@\[-`{-~"
+CHUNK = f"[{SPACE}]*[{LETTER}]+(?=[{MARK}])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
 
 
 @lru_cache(maxsize=1)
@@ -50,11 +53,33 @@ def _table(definition: str) -> ChunkTable:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
 
-    def encode(chunks: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.array(x.ids, np.int32).tobytes() for x in found]
+    # Bytes of each id: a byte-level vocabulary writes every byte as one character.
+    vocabulary = tokenizer.get_vocab()
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    widths[list(vocabulary.values())] = [len(piece) for piece in vocabulary]
 
-    return ChunkTable(re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"), re.compile(f"[^{SPACE}](?=[{SPACE}])"), encode)
+    def encode(chunks: list[str]) -> list[bytes]:
+        # Chunks that start with white space and end without can stand side by side:
+        # encoded together they cost less, and their bytes tell the ids apart.
+        alone = [i for i, chunk in enumerate(chunks) if chunk[0] not in " \n" or chunk[-1].isspace()]
+        apart = set(alone)
+        together = [i for i in range(len(chunks)) if i not in apart]
+        out: list[bytes] = [b""] * len(chunks)
+        for i, found in zip(alone, tokenizer.encode_batch_fast([chunks[i] for i in alone], add_special_tokens=False), strict=True):
+            out[i] = np.array(found.ids, np.int32).tobytes()
+        groups = [together[i : i + 200] for i in range(0, len(together), 200)]
+        encoded = tokenizer.encode_batch_fast(["".join([chunks[i] for i in group]) for group in groups], add_special_tokens=False)
+        for group, found in zip(groups, encoded, strict=True):
+            ids = np.array(found.ids, np.int32)
+            ends = np.cumsum([len(chunks[i].encode()) for i in group])
+            stops = (np.searchsorted(np.cumsum(widths[ids]), ends) + 1) * 4
+            packed, start = ids.tobytes(), 0
+            for i, stop in zip(group, stops.tolist(), strict=True):
+                out[i] = packed[start:stop]
+                start = stop
+        return out
+
+    return ChunkTable(re.compile(CHUNK), re.compile(f"[^{SPACE}](?=[{SPACE}])"), encode)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID) -> None:
