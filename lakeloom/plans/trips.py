@@ -137,16 +137,10 @@ def replace_month(
 ) -> DataFrame:
     """Re-clean one month into a table partitioned by pickup year and month.
 
-    Only that month's partition is rewritten; re-running gives the same table.
+    Only that month's partition is rewritten, and emptied if the month has no
+    trips any more; re-running gives the same table.
     """
-    rows = with_partition_columns(clean_month(raw, year, month), year, month)
-    return catalog.replace_partitions(spark, rows, table)
-
-
-def with_partition_columns(cleaned: DataFrame, year: int, month: int) -> DataFrame:
-    return cleaned.withColumns(
-        {"Pickup_Year": F.lit(year).cast("int"), "Pickup_Month": F.lit(month).cast("int")}
-    )
+    return catalog.replace_partition(spark, clean_month(raw, year, month), table, {"Pickup_Year": year, "Pickup_Month": month})
 
 
 def clean_all_months(raw: DataFrame) -> DataFrame:

@@ -71,6 +71,7 @@ def features(documents: DataFrame, body: str = "body", key: str = "file_path") -
             F.col("_d.crs.properties.name").alias("crs_name"),
             F.posexplode("_d.features").alias("feature_ordinal", "_f"),
         )
+        .hint("rebalance")  # one large document becomes work for many tasks
         .select(
             "file_path",
             F.col("feature_ordinal").cast("int").alias("feature_ordinal"),

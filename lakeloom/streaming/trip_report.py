@@ -3,8 +3,10 @@
 Rows may arrive in any order, days late: the report keeps one running
 (sum, count) per vendor and day of the month in the state store, with no
 watermark, so no late row is dropped; the state is bounded by vendors times
-days in the month.  Every trigger rewrites the small report table from the
-complete state, so a replayed trigger after a restart rewrites the same rows.
+days in the month.  Every trigger writes the small report from the complete state
+into a folder of its own, named by the batch; a trigger replayed after a restart
+writes the same folder.  A report is one file, which appears whole when its
+task is committed.  Readers take the newest one, so there is a report at all times.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ def _report_writer(report_dir: str):
             "Vendor",
             "Pickup_Date",
             F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias("Average_Passengers"),
-        ).write.mode("overwrite").parquet(report_dir)
+        ).coalesce(1).write.mode("overwrite").parquet(f"{report_dir}/batch={epoch}")
 
     return write
 
@@ -49,4 +51,7 @@ def update_available(
 
 
 def report(spark: SparkSession, report_dir: str) -> DataFrame:
-    return spark.read.parquet(report_dir).orderBy("Vendor", "Pickup_Date")
+    """The report of the newest batch that was committed."""
+    done = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(report_dir)
+    newest = done.select(F.max(F.regexp_extract("path", r"/batch=(\d+)/", 1).cast("long"))).first()[0]
+    return spark.read.parquet(f"{report_dir}/batch={newest}").orderBy("Vendor", "Pickup_Date")
