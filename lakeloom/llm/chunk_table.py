@@ -11,8 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Collection, Iterator
 
-#: Chunks that one generation of the table holds, and characters of text cut at a time.
-GENERATION = 400_000
+#: Characters of text that are cut at a time.
 PIECE_CHARS = 1_000_000
 
 
@@ -21,11 +20,12 @@ class ChunkTable:
 
     The table has two generations.  When the young one is full it becomes the
     old one, and chunks still in use move back to the young one when next seen;
-    frequent words stay, and words seen once are forgotten.
+    frequent words stay, and words seen once are forgotten.  ``generation`` is the
+    number of chunks that one holds; 100,000 take about 20 MB.
     """
 
-    def __init__(self, chunk: re.Pattern, cut: re.Pattern, encode: Callable[[list[str]], list[bytes]]):
-        self.chunk, self.cut, self.encode = chunk, cut, encode
+    def __init__(self, chunk: re.Pattern, cut: re.Pattern, encode: Callable[[list[str]], list[bytes]], generation: int = 100_000):
+        self.chunk, self.cut, self.encode, self.generation = chunk, cut, encode, generation
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -45,7 +45,7 @@ class ChunkTable:
         return [chunk for piece in self._pieces(text) for chunk in self.chunk.findall(piece)]
 
     def _learn(self, missing: Collection[str]) -> None:
-        if len(self.young) + len(missing) > GENERATION:
+        if len(self.young) + len(missing) > self.generation:
             self.old, self.young = self.young, {}
         new = []
         for chunk in missing:

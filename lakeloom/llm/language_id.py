@@ -25,10 +25,10 @@ from lakeloom.context import read_table, ship_package
 
 UNKNOWN = "und"
 #: Labelled text per language: at most so many documents, and so many symbols of them.
-SAMPLE_DOCUMENTS, SAMPLE_SYMBOLS = 60, 40_000
+SAMPLE_DOCUMENTS, SAMPLE_SYMBOLS = 60, 30_000
 #: Texts are parsed in stretches of this many symbols, side by side.
 STRETCH = 256
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 
 
 @lru_cache(maxsize=1)

@@ -79,7 +79,7 @@ def _table(definition: str) -> ChunkTable:
                 start = stop
         return out
 
-    return ChunkTable(re.compile(CHUNK), re.compile(f"[^{SPACE}](?=[{SPACE}])"), encode)
+    return ChunkTable(re.compile(CHUNK), re.compile(f"[^{SPACE}](?=[{SPACE}])"), encode, generation=400_000)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID) -> None:
