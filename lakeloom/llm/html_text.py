@@ -137,6 +137,8 @@ def main_text(html: str | None) -> str:
         return ""
     parser = LineParser()
     parser.feed(html)
+    # A tag or comment that the page breaks off in is no text.
+    parser.rawdata = re.split(r"<[!/?a-zA-Z]", parser.rawdata, maxsplit=1)[0]
     parser.close()
     parser.end_line()
     lines = parser.lines

@@ -99,7 +99,7 @@ class SuffixAutomaton:
             to = self.next[live + symbols]
             stuck = to == 0
             if i:
-                count[: len(symbols)] += stuck
+                count[: len(symbols)] += stuck | (live == 0)  # at the start again: an unknown symbol ended
             state[: len(symbols)] = np.where(stuck, self.next[symbols], to)
         return count
 
@@ -122,12 +122,14 @@ def _model(samples: tuple[tuple[str, str], ...]):
 
 def classify(texts: list[str | None], samples: tuple[tuple[str, str], ...]) -> list[tuple[str, float]]:
     """Language and score of each text."""
+    if not samples:
+        return [(UNKNOWN, 0.0)] * len(texts)
     symbol_of, models = _model(samples)
     parsed = [_squeeze(symbol_of[_codes(text)]) if text else np.zeros(0, np.uint8) for text in texts]
     has_letter = np.array([bool(p.any()) for p in parsed], bool)
     lengths = np.array([len(p) for p in parsed])
     owner = np.repeat(np.arange(len(parsed)), -(-lengths // STRETCH))
-    if not has_letter.any() or not models:
+    if not has_letter.any():
         return [(UNKNOWN, 0.0)] * len(texts)
     flat = np.concatenate(parsed)
     number = np.arange(len(owner)) - np.repeat(np.cumsum(-(-lengths // STRETCH)) - -(-lengths // STRETCH), -(-lengths // STRETCH))
