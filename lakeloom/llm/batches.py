@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 
 
 def text_blocks(batch: pa.RecordBatch, column: str = "text", block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -25,3 +26,15 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text", block_bytes: int =
     if first < batch.num_rows:
         yield batch.slice(first)
 
+
+
+def release(*caches) -> None:
+    """Give memory back at the end of a task.
+
+    Spark keeps idle Python workers, which would otherwise hold models and tables
+    (``lru_cache`` functions) through later stages that need none.
+    """
+    for cache in caches:
+        cache.cache_clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()

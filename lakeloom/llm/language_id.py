@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.context import read_table, ship_package
+from lakeloom.llm.batches import release
 
 UNKNOWN = "und"
 #: Labelled text per language: at most so many documents, and so many symbols of them.
@@ -191,6 +192,7 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame
                     block, held = [], 0
             found += classify(block, shared.value) if block else []
             yield pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"])
+        release(_model)
 
     kept = docs.drop("lang_pred", "score")
     return kept.withColumn("_language", predict("text")).select(*kept.columns, "_language.lang_pred", "_language.score")

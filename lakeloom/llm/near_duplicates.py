@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.context import read_table, ship_package, stored
 from lakeloom.llm import setsketch
-from lakeloom.llm.batches import text_blocks
+from lakeloom.llm.batches import release, text_blocks
 from lakeloom.llm.components import connected_components
 from lakeloom.llm.shingles import shingle_set
 
@@ -51,6 +51,7 @@ def _sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
                 sketches = [row.tobytes() for row in setsketch.registers(np.stack(least))]
                 columns = [block.column("doc_id"), block.column("text_key"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "n_shingles", "set_key", "sketch"])
+        release()
 
     schema = "doc_id bigint, text_key bigint, n_shingles bigint, set_key binary, sketch binary"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(run, schema)

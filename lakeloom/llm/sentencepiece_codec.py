@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloom.context import read_table, ship_package
-from lakeloom.llm.batches import text_blocks
+from lakeloom.llm.batches import release, text_blocks
 from lakeloom.llm.chunk_table import ChunkTable
 
 MARKER = "▁"
@@ -78,6 +78,8 @@ def encode_decode(docs: DataFrame, model: bytes, text: str = "text") -> DataFram
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
                 decoded = [processor.decode(np.frombuffer(p, np.int32).tolist()) if p else "" for p in packed]
                 yield pa.RecordBatch.from_arrays([*block.columns, ids, pa.array(decoded, pa.string())], names=[*block.schema.names, "token_ids", "decoded_text"])
+        del processor, table
+        release(_codec)
 
     return kept.mapInArrow(run, schema)
 
