@@ -1,6 +1,7 @@
 """Shards, mixing and quality rules on small rows with known answers."""
 
 import collections
+import random
 import re
 
 import pytest
@@ -102,8 +103,9 @@ def test_quality_counts(spark):
 
 
 def test_outliers_go_and_clean_texts_stay(spark):
-    # Made-up prose, and the same prose with symbols after every word.
-    prose = lambda i: " ".join("lorem ipsum dolor sit amet consectetur elit sed".split()[(i * k * k + k) % 8] + "ab" * ((i + k) % 3) for k in range(30 + i % 300))
+    # Made-up prose without repeated passages, and the same prose with symbols after every word.
+    words = ["lorem ipsum dolor sit amet consectetur elit sed"[i % 40 : i % 40 + 3 + i % 5].replace(" ", "e") for i in range(200)]
+    prose = lambda i: " ".join(random.Random(i).choices(words, k=30 + i % 300))
     rows = [(i, prose(i), "en", "web") for i in range(600)]
     rows += [(1000 + i, prose(i).replace(" ", "%%% "), "en", "web") for i in range(60)]
     kept = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(rows, DOCS)).where("not base_failed").collect()}
