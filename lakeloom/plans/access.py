@@ -27,6 +27,7 @@ from lakeloom import context
 SECURABLE = ["level", "catalog_name", "schema_name", "object_name"]
 ASSIGNMENT = SECURABLE + ["principal", "principal_kind", "role"]
 GRANT = ASSIGNMENT + ["privilege"]
+PRIVILEGE = SECURABLE + ["grantee", "principal_kind", "privilege"]
 
 # Extra privileges a schema role may carry; anything else is rejected.
 ALLOWED_EXTRAS = [
@@ -308,6 +309,42 @@ def securables_by_prefix(securables: DataFrame, prefix: str) -> DataFrame:
 # ---------------------------------------------------------------- whole review
 
 
+def rejected_units(
+    assignments: DataFrame, resolved: DataFrame, securables: DataFrame, extras: DataFrame, rules: DataFrame
+) -> DataFrame:
+    """Units that break any rule, with every reason.
+
+    A unit is a catalog, a schema (with its extras) or a table or volume;
+    ``resolved`` comes from ``principal_resolve``.
+    """
+    reason = lambda rows, text: rows.select(*SECURABLE, text.alias("reason"))
+    unresolved = resolved.where((F.col("principal_kind") == "service") & (F.col("status") != "resolved"))
+    of_unresolved = assignments.join(unresolved.select("principal_kind", "principal", "status"), ["principal_kind", "principal"])
+    of_extras = audit_extras(extras).select(F.lit("schema").alias("level"), "catalog_name", "schema_name", F.lit(None).cast("string").alias("object_name"))
+    reasons = (
+        reason(securable_missing(assignments, securables), F.lit("securable_missing"))
+        .unionByName(reason(audit_naming(assignments, rules), F.lit("naming_rule")))
+        .unionByName(reason(audit_role_overlap(assignments), F.lit("role_overlap")))
+        .unionByName(reason(of_extras, F.lit("extra_privilege")))
+        .unionByName(reason(of_unresolved, F.concat(F.lit("principal_"), F.col("status"))))
+    )
+    return reasons.groupBy(*SECURABLE).agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
+
+
+def accepted_grants(
+    assignments: DataFrame, resolved: DataFrame, extras: DataFrame, matrix: DataFrame, rejected: DataFrame
+) -> DataFrame:
+    """Privileges to apply on every unit that is not in ``rejected``."""
+    kept = assignments.join(rejected, null_safe_on(assignments, rejected, SECURABLE), "left_anti")
+    return granted_to(grants_with_extras(kept, matrix, extras), resolved)
+
+
+def granted_to(grants: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Distinct privileges by grantee; services without one application id have none."""
+    known = resolved.where(F.col("grantee").isNotNull()).select("principal_kind", "principal", "grantee")
+    return grants.join(known, ["principal_kind", "principal"]).select(*PRIVILEGE).distinct()
+
+
 def review(
     assignments: DataFrame,
     directory: DataFrame,
@@ -318,52 +355,24 @@ def review(
 ) -> tuple[DataFrame, DataFrame]:
     """Validate every unit first, then expand the accepted ones.
 
-    A unit is a catalog, a schema (with its extras) or a table or volume.
-    Returns (accepted grants, rejected units with every reason).
+    Returns (accepted grants, rejected units with every reason).  What both
+    need is written once and read back, so no check runs twice.
     """
-    resolved = principal_resolve(assignments, directory)
-    reasons = [
-        securable_missing(assignments, securables).select(*SECURABLE, F.lit("securable_missing").alias("reason")),
-        audit_naming(assignments, rules).select(*SECURABLE, F.lit("naming_rule").alias("reason")),
-        audit_role_overlap(assignments).select(*SECURABLE, F.lit("role_overlap").alias("reason")),
-        audit_extras(extras).select(
-            F.lit("schema").alias("level"),
-            "catalog_name",
-            "schema_name",
-            F.lit(None).cast("string").alias("object_name"),
-            F.lit("extra_privilege").alias("reason"),
-        ),
-    ]
-    unresolved = resolved.where(
-        (F.col("principal_kind") == "service") & (F.col("status") != "resolved")
-    ).select("principal_kind", "principal", "status")
-    a = assignments.select(*ASSIGNMENT).distinct()
-    reasons.append(
-        a.join(unresolved, ["principal_kind", "principal"], "inner").select(
-            *SECURABLE, F.concat(F.lit("principal_"), F.col("status")).alias("reason")
-        )
-    )
-    all_reasons = reasons[0]
-    for r in reasons[1:]:
-        all_reasons = all_reasons.unionByName(r)
-    rejected = (
-        all_reasons.distinct()
-        .groupBy(*SECURABLE)
-        .agg(F.sort_array(F.collect_list("reason")).alias("reasons"))
-    )
-    grants = grants_with_extras(assignments, matrix, extras)
-    kept = grants.join(rejected, null_safe_on(grants, rejected, SECURABLE), "left_anti")
-    g = kept.join(
-        resolved.select("principal_kind", "principal", "grantee"),
-        ["principal_kind", "principal"],
-        "inner",
-    )
-    accepted = (
-        g.where(F.col("grantee").isNotNull())
-        .select(*SECURABLE, "grantee", "principal_kind", "privilege")
-        .distinct()
-    )
-    return accepted, rejected
+    spark = assignments.sparkSession
+    resolved = context.stored(spark, principal_resolve(assignments, directory), "access_principals")
+    rejected = context.stored(spark, rejected_units(assignments, resolved, securables, extras, rules), "access_rejected_units")
+    return accepted_grants(assignments, resolved, extras, matrix, rejected), rejected
+
+
+def privilege_changes(wanted: DataFrame, in_force: DataFrame) -> DataFrame:
+    """What to grant and to revoke so that ``in_force`` becomes ``wanted``.
+
+    Both are sets of privileges, nulls equal.  They meet in one aggregation, and
+    privileges in both give no row.
+    """
+    sides = wanted.select(*PRIVILEGE, F.lit("grant").alias("action")).unionByName(in_force.select(*PRIVILEGE, F.lit("revoke").alias("action")))
+    met = sides.groupBy(*PRIVILEGE).agg(F.min("action").alias("action"), F.max("action").alias("_other"))
+    return met.where(F.col("action") == F.col("_other")).select("action", *PRIVILEGE)
 
 
 # ---------------------------------------------------------------- jobs
@@ -428,8 +437,8 @@ def access_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "naming_rules"),
     )
     where = context.run_dir(spark, "access_review")
-    rejected.write.mode("overwrite").parquet(f"{where}/rejected_units")
-    accepted.write.mode("overwrite").parquet(f"{where}/grants")
+    rejected.write.parquet(f"{where}/rejected_units")
+    accepted.write.parquet(f"{where}/grants")
     return spark.read.parquet(f"{where}/grants")
 
 
