@@ -34,6 +34,8 @@ from lakeloom.llm.shingles import shingle_set
 BAND_BYTES = 2 * setsketch.ROWS
 #: Sets, and shingles in them, that a block holds.
 BLOCK_SETS, BLOCK_SHINGLES = 1_000, 1_000_000
+#: Bits of the filter on text keys, and of each bitmap that Spark builds for it.
+FILTER_BITS, BITMAP_BITS = 1 << 25, 1 << 15
 
 
 def _sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -72,13 +74,28 @@ def _plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return sized.where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).mapInPandas(run, "a bigint, b bigint")
 
 
+def _may_be_wanted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose text_key is no ``key`` of ``wanted``.
+
+    The keys set bits in a bitmap of fixed size, which every task can hold: 4 MB
+    at most, however many keys there are.  More keys let more other rows pass.
+    """
+    place = lambda key: F.pmod(key, F.lit(FILTER_BITS))
+    bucket = lambda key: F.floor(place(key) / BITMAP_BITS).cast("int")
+    position = lambda key: place(key) % BITMAP_BITS
+    bits = wanted.groupBy(bucket(F.col("key")).alias("_bucket")).agg(F.bitmap_construct_agg(position(F.col("key"))).alias("_bits"))
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), F.floor(position(F.col("text_key")) / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    bit = F.floor(byte / F.pow(F.lit(2), position(F.col("text_key")) % 8)) % 2 == 1
+    return docs.join(F.broadcast(bits), bucket(F.col("text_key")) == F.col("_bucket")).where(bit).drop("_bucket", "_bits")
+
+
 def _texts(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """One text of each class in ``pairs``."""
     spark = docs.sparkSession
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     first = stored(spark, classes.join(wanted, "class").select("class", F.col("doc_id").alias("id"), F.col("text_key").alias("key")), "near_duplicate_wanted")
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
-    return stored(spark, keyed.join(first, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))).select("class", "text"), "near_duplicate_texts")
+    return stored(spark, _may_be_wanted(keyed, first).join(first, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))).select("class", "text"), "near_duplicate_texts")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:

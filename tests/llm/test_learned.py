@@ -130,3 +130,11 @@ def test_pipeline_keeps_one_of_each_group(spark, data_root):
         assert kept.count() > 0.7 * docs.count(), name
         docs = kept
     assert docs.groupBy("doc_id", "text").count().where("count > 1").count() == 0
+
+
+def test_text_filter_loses_no_wanted_key(spark):
+    keys = [(k,) for k in (0, 7, 8, -1, -(2**63), 2**63 - 1, 2**25, 2**25 - 1, 32767, 32768, -32768)]
+    docs = spark.createDataFrame(keys + [(k + 1000,) for (k,) in keys[:4]], "text_key long")
+    wanted = spark.createDataFrame(keys, "key long")
+    assert sorted(r.text_key for r in near_duplicates._may_be_wanted(docs, wanted).collect()) == sorted(k for (k,) in keys)
+    assert near_duplicates._may_be_wanted(docs, wanted.limit(0)).count() == 0
