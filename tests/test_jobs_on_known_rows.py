@@ -4,10 +4,8 @@ import os
 import uuid
 from datetime import UTC, datetime
 
-import numpy as np
 from pyspark.sql import functions as F
 
-from lakeloom.operators import clip
 from lakeloom.plans import landing, pickups, trips
 from lakeloom.sources import catalog
 from lakeloom.sources.trips import TRIP_SCHEMA
@@ -62,8 +60,9 @@ def test_region_holds_edges_but_not_holes(spark):
     grid = [(x / 2, y / 2) for x in range(-1, 14) for y in range(-1, 10)]
     points = spark.createDataFrame([(x, y, region) for x, y in grid], "x double, y double, c array<array<array<array<double>>>>")
     got = [r.inside for r in points.select(pickups.in_region(F.col("c"), F.col("x"), F.col("y")).alias("inside")).collect()]
-    parts = [[np.array(ring) for ring in part] for part in region]
-    assert got == clip.point_in_region(*np.array(grid).T, parts).tolist()
+    in_square = lambda x, y: 0 <= x <= 4 and 0 <= y <= 4 and not (1 < x < 3 and 1 < y < 3)
+    in_triangle = lambda x, y: 0 <= y <= 4 and 4 + y / 4 <= x <= 6 - y / 4
+    assert got == [in_square(x, y) or in_triangle(x, y) for x, y in grid]
     known = dict(zip(grid, got, strict=True))
     assert known[0.5, 0.5] and known[0, 2] and known[1, 2] and known[4, 4]  # inside, edge, hole's edge, corner
     assert not known[2, 2] and not known[-0.5, 2] and not known[6, 4]  # in the hole, outside twice
