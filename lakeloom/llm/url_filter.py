@@ -2,7 +2,8 @@
 
 Paths of a host form a tree.  At each level, segments that many of the parent's
 URLs share stay as they are, and variable ones (numbers, titles) become
-a wildcard.  Branches of one parent whose labels do not differ beyond chance are
+a wildcard.  Segments that a rule names always stay, so that its verdicts say nothing
+about their neighbours.  Branches of one parent whose labels do not differ beyond chance are
 merged.  A template is rejected if too few of its labelled URLs are good, counted
 together with a few imagined good ones, so that doubt favours the URL.
 """
@@ -10,13 +11,15 @@ together with a few imagined good ones, so that doubt favours the URL.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.context import read_table, stored
 
-#: A segment stays literal if it holds this share of its parent's URLs, and so many.
+#: A segment that no rule names stays literal if it holds this share of its parent's URLs, and so many.
 LITERAL_SHARE, LITERAL_URLS = 0.02, 5
 #: Levels that are told apart; what lies deeper belongs to its ancestor's template.
 MAX_DEPTH = 6
@@ -39,9 +42,17 @@ class Rule:
     def name(self) -> str:
         return self.host + self.path
 
+    def on_host(self) -> Column:
+        return (F.col("host") == self.host) | F.endswith(F.col("host"), F.lit("." + self.host))
+
     def fits(self) -> Column:
-        host = (F.col("host") == self.host) | F.endswith(F.col("host"), F.lit("." + self.host))
-        return host & F.startswith(F.col("path"), F.lit(self.path))
+        return self.on_host() & F.startswith(F.col("path"), F.lit(self.path))
+
+    def names(self, above: Column, segment: Column) -> Column:
+        """Whether the path of the rule reaches into ``segment`` below the path ``above``."""
+        here, path = F.concat(above, F.lit("/"), segment, F.lit("/")), F.lit(self.path)
+        reaches = F.length(path) > F.length(above) + 1
+        return self.on_host() & reaches & (F.startswith(path, here) | F.startswith(here, path))
 
 
 RULES = (
@@ -73,7 +84,7 @@ def longest_rule(rules: tuple[Rule, ...], value: str) -> Column:
     return found
 
 
-def _templates(urls: DataFrame) -> DataFrame:
+def _templates(urls: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add ``template``, the path with variable segments as ``*``, and ``parent``, one level up."""
     spark = urls.sparkSession
     segments = F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, MAX_DEPTH)
@@ -84,7 +95,8 @@ def _templates(urls: DataFrame) -> DataFrame:
         counts = rows.where("_segment is not null").groupBy("host", "template", "_segment").agg(F.count("*").alias("_n"))
         totals = counts.groupBy("host", "template").agg(F.sum("_n").alias("_total"))
         frequent = (F.col("_n") >= LITERAL_URLS) & (F.col("_n") >= LITERAL_SHARE * F.col("_total"))
-        literals = counts.join(totals, ["host", "template"]).where(frequent).select("host", "template", "_segment", F.lit(True).alias("_literal"))
+        named = reduce(or_, [rule.names(F.col("template"), F.col("_segment")) for rule in rules], F.lit(False))
+        literals = counts.join(totals, ["host", "template"]).where(frequent | named).select("host", "template", "_segment", F.lit(True).alias("_literal"))
         below = F.concat("template", F.lit("/"), F.when(F.col("_literal"), F.col("_segment")).otherwise("*"))
         rows = rows.join(literals, ["host", "template", "_segment"], "left").withColumns({
             "parent": F.when(F.col("_segment").isNull(), F.col("parent")).otherwise(F.col("template")),
@@ -126,7 +138,7 @@ def filter_urls(urls: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """
     known = urls.drop("host", "path", "rule", "verdict", "template", "parent", "purity", "good", "branch")
     ruled = url_parts(known).withColumns({"rule": longest_rule(rules, "name"), "verdict": longest_rule(rules, "verdict")})
-    rows = _templates(ruled.withColumn("good", F.col("verdict") == "allow"))
+    rows = _templates(ruled.withColumn("good", F.col("verdict") == "allow"), rules)
     verdicts = stored(urls.sparkSession, judge_templates(rows).drop("branch"), "url_verdicts")
     learned = F.when(F.col("purity") < MIN_PURITY, "block").otherwise("allow")
     return rows.join(verdicts, ["host", "template"]).withColumn("verdict", F.coalesce("verdict", learned)).select(*known.columns, "host", "path", "rule", "verdict", "template", "purity")

@@ -48,6 +48,16 @@ def test_templates_learn_from_labels(spark):
     assert purity["/good/*"] > 0.9 and purity["/bad/*"] < 0.3 and purity["/new/*"] == pytest.approx(url_filter.PRIOR_PURITY)
 
 
+def test_rules_do_not_decide_for_other_segments_of_small_hosts(spark):
+    urls = [f"http://a.net/{part}/{i}" for part, n in (("es", 2), ("fr", 2), ("de", 3), ("en", 2)) for i in range(n)]
+    rows = url_filter.filter_urls(spark.createDataFrame([(u,) for u in urls], "url string")).collect()
+    assert {(r.path[1:3], r.verdict) for r in rows} == {("es", "block"), ("fr", "block"), ("de", "allow"), ("en", "allow")}
+    deep = (url_filter.Rule("b.org", "/x/old", "block"),)
+    urls = [f"http://b.org/x/{part}/{i}" for part in ("old", "older", "new") for i in range(4)]
+    rows = url_filter.filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), deep).collect()
+    assert all((r.verdict == "allow") == r.path.startswith("/x/new") for r in rows)
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     judged = language_id.identify_documents(docs).where("held_out").join(docs.where("lang is not null").select("doc_id", "lang"), "doc_id").collect()
