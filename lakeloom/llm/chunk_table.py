@@ -21,11 +21,14 @@ class ChunkTable:
     The table has two generations.  When the young one is full it becomes the
     old one, and chunks still in use move back to the young one when next seen;
     frequent words stay, and words seen once are forgotten.  ``generation`` is the
-    number of chunks that one holds; 100,000 take about 20 MB.
+    number of chunks that one holds; 100,000 take about 20 MB.  The strings in
+    ``whole`` are chunks of their own wherever they occur, and texts are cut around them.
     """
 
-    def __init__(self, chunk: re.Pattern, cut: re.Pattern, encode: Callable[[list[str]], list[bytes]], generation: int = 100_000):
+    def __init__(self, chunk: re.Pattern, cut: re.Pattern, encode: Callable[[list[str]], list[bytes]], generation: int = 100_000, whole: Collection[str] = ()):
         self.chunk, self.cut, self.encode, self.generation = chunk, cut, encode, generation
+        self.whole = sorted(whole, key=len, reverse=True)  # of two that start alike the longer one counts
+        self.around = re.compile(f"({'|'.join(map(re.escape, self.whole))})")
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -40,6 +43,12 @@ class ChunkTable:
         yield text[start:] if start else text
 
     def _chunks(self, text: str) -> list[str]:
+        if any(string in text for string in self.whole):
+            parts = self.around.split(text)  # every second part is one of the strings
+            return [chunk for i, part in enumerate(parts) for chunk in ([part] if i % 2 else self._plain_chunks(part))]
+        return self._plain_chunks(text)
+
+    def _plain_chunks(self, text: str) -> list[str]:
         if len(text) <= PIECE_CHARS:
             return self.chunk.findall(text)
         return [chunk for piece in self._pieces(text) for chunk in self.chunk.findall(piece)]

@@ -51,7 +51,7 @@ def _table(definition: str) -> ChunkTable:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     # Bytes of each id: a byte-level vocabulary writes every byte as one character.
     vocabulary = tokenizer.get_vocab()
@@ -79,15 +79,15 @@ def _table(definition: str) -> ChunkTable:
                 start = stop
         return out
 
-    return ChunkTable(re.compile(CHUNK), re.compile(f"[^{SPACE}](?=[{SPACE}])"), encode, generation=400_000)
+    return ChunkTable(re.compile(CHUNK), re.compile(f"[^{SPACE}](?=[{SPACE}])"), encode, generation=400_000, whole=added)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID) -> None:
     """Encode ``docs`` (doc_id, text) and write their ids under ``path``.
 
     ``tokenizer`` is the JSON definition of a byte-level tokenizer whose split
-    pattern attaches white space to what follows it.  Strings of special tokens
-    in a text are ordinary text.  Each document ends with ``end_id``; a null or
+    pattern attaches white space to what follows it.  The string of a special token
+    in a text becomes that token's id, as the tokenizer does by default.  Each document ends with ``end_id``; a null or
     empty text has that id alone.  Documents are range-partitioned by id, nulls
     first; repeated ids stay apart and come in order of their text.  Rows that
     are equal throughout are dealt out by position, so that no id, however

@@ -12,7 +12,7 @@ from lakeloom.llm import sentencepiece_codec, simple8b, token_files
 #: Made up for the tests: white space, markers and special-token strings in odd places.
 ODD_TEXTS = [
     None, "", " ", "  ", "a ", " a", "a  b   c  ", "\n\n a\n b", "x\x1c y\x85z", "a▁ b ▁▁c▁", "😀 é́ <s> </s> <unk> <0x41>",
-    "<|endoftext|> a<|endoftext|>", "\t\t x\r\n", "don't  won't 123 4567 !!!", "\x00a \x00", " " * 40 + "x" + " " * 100, "ñ" * 3000, "same", "same",
+    "<|endoftext|> a<|endoftext|>", "see <|endoftext|> here  <|endoftext|>\n1<|endoftext|><|endoftext", "\t\t x\r\n", "don't  won't 123 4567 !!!", "\x00a \x00", " " * 40 + "x" + " " * 100, "ñ" * 3000, "same", "same",
 ]
 
 
@@ -55,7 +55,6 @@ def test_token_files_equal_library(spark, odd_docs, tmp_path):
     texts, docs = odd_docs
     definition = token_files.read_tokenizer()
     library = Tokenizer.from_str(definition)
-    library.encode_special_tokens = True
     path = str(tmp_path / "ids")
     token_files.write_token_files(docs, definition, path)
     rows = {r.doc_id: r for r in token_files.read_index(spark, path).collect()}
