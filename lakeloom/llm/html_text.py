@@ -3,8 +3,9 @@
 The standard library's parser streams a page as events.  Block-level tags end a
 line; each line has a ratio of text to tags.  Ratios are smoothed along the
 page, and lines above a threshold taken from the page's own ratios are
-content.  The element that holds most of the content is the article, and
-all its lines belong to it, also short ones, save those of excluded elements.
+content.  The smallest element that holds all of the content is the article, and
+all its lines belong to it, also short ones, save those of elements that surround
+articles.  Such an element counts as surroundings only while the content lies elsewhere.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 
 from lakeloom.context import read_table, ship_package
 
-#: Elements whose text is never part of the article.
-EXCLUDED = frozenset(
-    "head title script style noscript template iframe object svg math nav footer aside form button select textarea dialog menu".split()
-)
+#: Elements whose text is never read.
+EXCLUDED = frozenset("title script style noscript template iframe object svg math button select textarea".split())
+#: Elements of links, which never hold an article, and others that mostly surround one.
+LINKS = frozenset("nav menu".split())
+AROUND = LINKS | frozenset("footer aside form dialog".split())
 #: Elements that can hold an article or a part of the page around it.
 CONTAINERS = frozenset("html body main article section div header table tbody tr td blockquote details".split())
 #: Elements that stand within a line.
@@ -31,28 +33,28 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in a class, id or role that mark what surrounds an article.
-SURROUNDING = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer"
-    r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|respond|share|sharing"
-    r"|sidebar|signup|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that may lack an end tag: the next one of the same kind ends them.
+UNCLOSED = frozenset("li dt dd tr td th option".split())
+#: Class names, ids and roles that mark what surrounds an article.
+SURROUNDING = frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies"
+    " disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies respond share"
+    " sharing sidebar signup social sponsored subscribe toolbar widget".split()
 )
 SPREAD = 1.0
 KERNEL = [math.exp(-(d * d) / (2 * SPREAD * SPREAD)) for d in range(-3, 4)]
-#: A container is entered while it holds this share of the content above it.
-SHARE = 0.7
 
 
 class LineParser(HTMLParser):
-    """Turns a page into lines: text, number of tags, and the container they lie in."""
+    """Turns a page into lines (text, number of tags, element) and the tree of its elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
-        self.parents: list[int] = [-1]
-        self.tags_of: list[str] = [""]
-        self.open: list[tuple[str, int]] = []
+        #: Of each element its parent, its tag, whether it may surround an article, and whether it is or lies in one.
+        self.parents, self.tags_of, self.around, self.marked = [-1], [""], [False], [False]
+        self.open = [0]
         self.excluded: list[str] = []
         self.text: list[str] = []
         self.tags = 0
@@ -60,17 +62,22 @@ class LineParser(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][1] if self.open else 0))
+            self.lines.append((text, self.tags, self.open[-1]))
             self.tags = 0
         self.text.clear()
 
-    def in_article(self) -> bool:
-        return any(tag in ("article", "main") for tag, _ in self.open)
+    def surrounds(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        inside = self.marked[self.open[-1]]
+        if tag in AROUND or tag == "header" and not inside:
+            return True
+        if tag in ("html", "body", "main") or tag == "article" and not inside:
+            return False
+        return any(name == "hidden" or name in ("class", "id", "role") and not SURROUNDING.isdisjoint((value or "").lower().split()) for name, value in attrs)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if self.excluded:
-            if tag == self.excluded[0]:
+            if tag == self.excluded[0] or tag in ("article", "main"):
                 self.excluded.append(tag)
             return
         if tag in INLINE:
@@ -80,14 +87,18 @@ class LineParser(HTMLParser):
         self.end_line()
         if tag in VOID:
             return
-        marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        hidden = any(name == "hidden" for name, _ in attrs)
-        if tag in EXCLUDED or tag == "header" and not self.in_article() or tag not in ("html", "body", "article", "main") and (hidden or SURROUNDING.search(marks)) or tag == "article" and SURROUNDING.search(marks) and self.in_article():
+        if tag in EXCLUDED:
             self.excluded.append(tag)
-        elif tag in CONTAINERS:
-            self.parents.append(self.open[-1][1] if self.open else 0)
-            self.tags_of.append(tag)
-            self.open.append((tag, len(self.parents) - 1))
+            return
+        above = self.tags_of[self.open[-1]]
+        if above == "p" or above == tag and tag in UNCLOSED:
+            self.open.pop()
+        parent = self.open[-1]
+        self.around.append(self.surrounds(tag, attrs))
+        self.marked.append(self.marked[parent] or tag in ("article", "main"))
+        self.parents.append(parent)
+        self.tags_of.append(tag)
+        self.open.append(len(self.parents) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -97,19 +108,18 @@ class LineParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if self.excluded:
-            if tag == self.excluded[0]:
-                self.excluded.pop()
-            elif tag in ("body", "html") or tag in ("article", "main") and self.in_article():
-                self.excluded.clear()  # the excluded element was never closed
-            else:
+            if tag in self.excluded:
+                while self.excluded.pop() != tag:
+                    pass
                 return
-            if self.excluded:
+            if tag not in ("body", "html") and not (tag in ("article", "main") and self.marked[self.open[-1]]):
                 return
+            self.excluded.clear()  # the excluded element was never closed
         if tag in INLINE:
             return
         self.end_line()
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.tags_of[self.open[depth]] == tag:
                 del self.open[depth:]
                 break
 
@@ -118,8 +128,11 @@ class LineParser(HTMLParser):
             self.text.append(data)
 
 
-def content_lines(lines: list[tuple[str, int, int]]) -> list[bool]:
-    """Which lines are content by their smoothed ratio of text to tags."""
+def content_lines(lines: list[tuple[str, int, int]], tags_of: list[str]) -> list[bool]:
+    """Which lines are content by their smoothed ratio of text to tags.
+
+    Smoothing also lifts short lines beside content; of these only headings count.
+    """
     ratios = [len(text) / max(tags, 1) for text, tags, _ in lines]
     smooth = []
     for i in range(len(ratios)):
@@ -128,7 +141,41 @@ def content_lines(lines: list[tuple[str, int, int]]) -> list[bool]:
     mean = sum(smooth) / len(smooth)
     deviation = math.sqrt(sum((s - mean) ** 2 for s in smooth) / len(smooth))
     threshold = min(deviation, max(smooth))
-    return [s >= threshold for s in smooth]
+    return [s >= threshold and (r >= threshold or tags_of[line[2]] in HEADINGS) for s, r, line in zip(smooth, ratios, lines, strict=True)]
+
+
+def surroundings(parser: LineParser, content: list[bool]) -> list[bool]:
+    """Which elements are, or lie in, what surrounds the article.
+
+    An element that holds most of the page's content is none of them, unless the
+    page marks an article elsewhere, as a page with long comments does.
+    """
+    weight, marked = [0] * len(parser.parents), [0] * len(parser.parents)
+    for (text, _, element), counts in zip(parser.lines, content, strict=True):
+        weight[element] += len(text) * counts
+        marked[element] += len(text) * parser.marked[element]
+    for e in range(len(weight) - 1, 0, -1):  # a child always has a larger number than its parent
+        weight[parser.parents[e]] += weight[e]
+        marked[parser.parents[e]] += marked[e]
+    out = [False] * len(weight)
+    for e in range(1, len(weight)):
+        tag = parser.tags_of[e]
+        holds_article = tag not in LINKS and 2 * weight[e] > weight[0] and (tag == "form" or marked[e] == marked[0])
+        out[e] = out[parser.parents[e]] or parser.around[e] and not holds_article
+    return out
+
+
+def smallest_container(parser: LineParser, elements: set[int]) -> int:
+    """The smallest container of all ``elements``; an <article> or <main> around them counts as a whole."""
+    left = set(elements)
+    while len(left) > 1:
+        last = max(left)
+        left.remove(last)
+        left.add(parser.parents[last])
+    found = left.pop()
+    while found and (parser.marked[parser.parents[found]] or parser.tags_of[found] not in CONTAINERS and not parser.around[found]):
+        found = parser.parents[found]
+    return found
 
 
 def main_text(html: str | None) -> str:
@@ -141,28 +188,23 @@ def main_text(html: str | None) -> str:
     parser.rawdata = re.split(r"<[!/?a-zA-Z]", parser.rawdata, maxsplit=1)[0]
     parser.close()
     parser.end_line()
-    lines = parser.lines
-    if not lines:
+    if not parser.lines:
         return ""
-    # Content below each container; a child always has a larger number than its parent.
-    weight = [0] * len(parser.parents)
-    for (text, _, container), content in zip(lines, content_lines(lines), strict=True):
-        weight[container] += len(text) * content
-    children: dict[int, list[int]] = {}
-    for c in range(len(weight) - 1, 0, -1):
-        weight[parser.parents[c]] += weight[c]
-        children.setdefault(parser.parents[c], []).append(c)
-    article = 0
-    while parser.tags_of[article] not in ("article", "main"):
-        heaviest = max(children.get(article, ()), key=lambda c: (weight[c], -c), default=None)
-        if heaviest is None or weight[heaviest] < SHARE * weight[article] or not weight[heaviest]:
-            break
-        article = heaviest
-    inside = [False] * len(weight)
+    content = content_lines(parser.lines, parser.tags_of)
+    out = surroundings(parser, content)
+    lines = [(text, element, counts) for (text, _, element), counts in zip(parser.lines, content, strict=True) if not out[element]]
+    found = any(counts for _, _, counts in lines)
+    held = [(len(text), element) for text, element, counts in lines if counts or not found]
+    # Where the page marks an article that holds most of the content, the rest surrounds it.
+    marked = [(size, element) for size, element in held if parser.marked[element]]
+    if 2 * sum(size for size, _ in marked) > sum(size for size, _ in held):
+        held = marked
+    article = smallest_container(parser, {element for _, element in held} or {0})
+    inside = [False] * len(out)
     inside[article] = True
-    for c in range(article + 1, len(weight)):
-        inside[c] = inside[parser.parents[c]]
-    return "\n".join(text for text, _, container in lines if inside[container])
+    for e in range(article + 1, len(inside)):
+        inside[e] = inside[parser.parents[e]]
+    return "\n".join(text for text, element, _ in lines if inside[element])
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

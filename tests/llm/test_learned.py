@@ -24,6 +24,33 @@ def test_main_text(body):
     assert html_text.main_text(PAGE % body) == "A & B\nLong first paragraph with many words in it, bold too.\nShort."
 
 
+LEAD, REST = "The lead has a few words, and then some more. " * 3, "The rest is much longer than what stands above it. " * 9
+
+
+@pytest.mark.parametrize("body", [
+    f"<div id=story><h1>Title</h1><div class=lead>{LEAD}</div><div class=rest>{REST}</div></div>",
+    f"<div><h1>Title</h1><p>{LEAD}</p><blockquote>{REST}</blockquote></div>",
+    f"<article><h1>Title</h1><p>{LEAD}</article><article><p>{REST}</article>",
+])
+def test_all_parts_of_an_article_stay(body):
+    assert html_text.main_text(PAGE % body).split("\n") == ["Title", LEAD.strip(), REST.strip()]
+
+
+@pytest.mark.parametrize("body", [
+    f"<div class='content has-sidebar'><p>{LEAD}</p><p>{REST}</p></div>",
+    f"<form><nav>Home</nav><div><p>{LEAD}</p><p>{REST}</p></div></form>",
+    f"<div class=widget><p>{LEAD}</p><p>{REST}</p></div>",
+    f"<article><p>{LEAD}</p><aside><article>A card</article><article>Another</article></aside><p>{REST}</p></article>",
+    f"<article><p>{LEAD}</p><p>{REST}</p></article><div class=comments><p>{REST * 5}</p></div>",
+])
+def test_surroundings_are_told_from_the_article(body):
+    assert html_text.main_text(PAGE % body).split("\n") == [LEAD.strip(), REST.strip()]
+
+
+def test_a_long_footer_is_no_article():
+    assert html_text.main_text(f"<article><h1>Short</h1><p>Short</article><footer>{REST}</footer>") == "Short\nShort"
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<!--", "<script>x", "<nav>a</nav>", "</p></div>"])
 def test_pages_without_text(page):
     assert html_text.main_text(page) in ("", "<")
