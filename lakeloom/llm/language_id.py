@@ -6,8 +6,9 @@ number of phrases times the logarithm of the sample's length, per letter, estima
 the cross entropy; the language with the lowest estimate wins.
 
 A suffix automaton of the sample finds the phrases: it has a path for every
-substring.  Its transitions lie in one array, so a task advances thousands of
-positions at once, one symbol at a time.
+substring.  Its transitions lie in arrays, so a task advances thousands of
+positions at once, one symbol at a time.  Every letter of the samples is a symbol of its
+own, however many there are: frequent ones have a table, the others a sorted list.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.context import read_table, ship_package
@@ -30,6 +31,8 @@ SAMPLE_DOCUMENTS, SAMPLE_SYMBOLS = 60, 30_000
 #: Texts are parsed in stretches of this many symbols, side by side.
 STRETCH = 256
 BLOCK_CHARS = 1_000_000
+#: Letters whose transitions lie in the table, which has an entry for each state and symbol.
+TABLE_LETTERS = 100
 
 
 @lru_cache(maxsize=1)
@@ -50,10 +53,11 @@ def _squeeze(symbols: np.ndarray) -> np.ndarray:
 
 
 class SuffixAutomaton:
-    """Transitions of the suffix automaton of ``symbols`` as one flat array.
+    """Transitions of the suffix automaton of ``symbols`` as flat arrays.
 
     Entry ``state * width + symbol`` is the next state times ``width``, or 0 where
-    no substring goes on that way; state 0 is the start.
+    no substring goes on that way; state 0 is the start.  Symbols from ``width``
+    on have no entries; their transitions are found by search in ``keys``.
     """
 
     def __init__(self, symbols: list[int], width: int):
@@ -84,9 +88,26 @@ class SuffixAutomaton:
                 at = link[at]
         self.width = width
         self.next = np.zeros(len(follow) * width, np.int32)
+        others = {}
         for state, edges in enumerate(follow):
             for symbol, target in edges.items():
-                self.next[state * width + symbol] = target * width
+                if symbol < width:
+                    self.next[state * width + symbol] = target * width
+                else:
+                    others[(state * width << 21) + symbol] = target * width  # 21 bits hold any code point
+        self.keys = np.array([*sorted(others), np.iinfo(np.int64).max], np.int64)
+        self.targets = np.array([*(others[key] for key in sorted(others)), 0], np.int32)
+
+    def _follow(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The next state of each of ``states``, or 0."""
+        if symbols.max(initial=0) < self.width:
+            return self.next[states + symbols]
+        listed = symbols >= self.width
+        to = self.next[states + np.where(listed, 0, symbols)]
+        keys = (states[listed].astype(np.int64) << 21) + symbols[listed]
+        at = np.searchsorted(self.keys, keys)
+        to[listed] = np.where(self.keys[at] == keys, self.targets[at], 0)
+        return to
 
     def phrases(self, columns: list[np.ndarray]) -> np.ndarray:
         """Longest-match phrases of each stretch; ``columns[i]`` holds the i-th symbols.
@@ -97,11 +118,11 @@ class SuffixAutomaton:
         count = np.ones(len(columns[0]), np.int32)
         for i, symbols in enumerate(columns):
             live = state[: len(symbols)]
-            to = self.next[live + symbols]
+            to = self._follow(live, symbols)
             stuck = to == 0
             if i:
                 count[: len(symbols)] += stuck | (live == 0)  # at the start again: an unknown symbol ended
-            state[: len(symbols)] = np.where(stuck, self.next[symbols], to)
+            state[: len(symbols)] = np.where(stuck, self._follow(np.zeros_like(live), symbols), to)
         return count
 
 
@@ -109,11 +130,12 @@ class SuffixAutomaton:
 def _model(samples: tuple[tuple[str, str], ...]):
     """Symbol of each code point, and per language its automaton and phrase cost."""
     texts = {lang: _codes(text) for lang, text in samples}
-    known = np.unique(np.concatenate(list(texts.values())))
+    known, times = np.unique(np.concatenate(list(texts.values())), return_counts=True)
+    known = known[np.argsort(-times, kind="stable")]
     known = known[_letters()[known]]
-    symbol_of = _letters().astype(np.uint8)  # 1: a letter that no sample holds
-    symbol_of[known[:250]] = np.arange(2, 2 + len(known[:250]))
-    width = 2 + len(known[:250])
+    symbol_of = _letters().astype(np.min_scalar_type(len(known) + 2))  # 1: a letter that no sample holds
+    symbol_of[known] = np.arange(2, 2 + len(known))
+    width = 2 + min(len(known), TABLE_LETTERS)
     models = []
     for lang, codes in texts.items():
         symbols = _squeeze(symbol_of[codes])[:SAMPLE_SYMBOLS]
@@ -147,6 +169,10 @@ def classify(texts: list[str | None], samples: tuple[tuple[str, str], ...]) -> l
     return [(models[b][0], float(m)) if letter else (UNKNOWN, 0.0) for b, m, letter in zip(best, margin, has_letter, strict=True)]
 
 
+def has_letter(text: str) -> Column:
+    return F.col(text).rlike(r"\p{L}")
+
+
 def language_samples(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
     """Sample text per value of ``lang``, from ``labelled`` (doc_id, text, lang).
 
@@ -156,7 +182,7 @@ def language_samples(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
     """
     order = Window.partitionBy("lang").orderBy(F.length("text") > SAMPLE_SYMBOLS // 10, F.xxhash64("doc_id"), "doc_id", "text")
     rows = (
-        labelled.where("lang is not null and text rlike '\\\\p{L}'")
+        labelled.where(F.col("lang").isNotNull() & has_letter("text"))
         .select("lang", "text", F.row_number().over(order).alias("rank"))
         .where(F.col("rank") <= SAMPLE_DOCUMENTS)
         .select("lang", "rank", F.substring("text", 1, 2 * SAMPLE_SYMBOLS).alias("text"))

@@ -95,9 +95,18 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert {r.lang_pred for r in language_id.identify(odd, ()).collect()} == {"und"}
 
 
+def test_languages_with_thousands_of_letters(spark):
+    # Made-up text: each language has 1,000 letters of its own, beyond those of the first.
+    letters = {"a": range(0x1200, 0x1240), "b": range(0x4E00, 0x51E8), "c": range(0x6000, 0x63E8), "d": range(0xAC00, 0xAFE8)}
+    text = lambda lang, seed: "".join(random.Random(seed).choices([chr(c) for c in letters[lang]], k=4000))
+    samples = tuple((lang, text(lang, 1)) for lang in letters)
+    found = language_id.classify([text(lang, 2) for lang in letters], samples)
+    assert [lang for lang, _ in found] == list(letters) and all(score > 0 for _, score in found)
+
+
 def test_automaton_counts_longest_phrases():
     text = "abracadabra"
-    automaton = language_id.SuffixAutomaton([ord(c) - 96 for c in text], 27)
+    automaton, narrow = (language_id.SuffixAutomaton([ord(c) - 96 for c in text], width) for width in (27, 3))
     for word in ("abra", "cabra", "dad", "zabz", "racab"):
         phrases, at = 0, 0
         while at < len(word):
@@ -106,6 +115,7 @@ def test_automaton_counts_longest_phrases():
                 end += 1
             phrases, at = phrases + 1, end
         assert automaton.phrases([np.array([ord(c) - 96]) for c in word])[0] == phrases, word
+        assert narrow.phrases([np.array([ord(c) - 96]) for c in word])[0] == phrases, word
 
 
 def components(texts, size, percent=80):
