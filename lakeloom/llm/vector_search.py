@@ -5,7 +5,8 @@ transform) turns each unit vector; its bucket is the signed axis nearest to it.
 Every row lies in one bucket of each table.  A query probes, in each table, the
 buckets whose axes are nearest to it, and what it finds is ranked by the exact
 distance between the original vectors.  How many buckets a query probes is fitted on
-a bounded sample, so that recall there exceeds a target.
+a bounded sample, so that recall there exceeds a target.  Queries that find too few rows
+go on to further buckets, up to all.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ SEED = 5
 #: Probes are fitted so that this share of true neighbours is found in the sample.
 TARGET_RECALL = 0.96
 SAMPLE_ROWS, SAMPLE_QUERIES = 20_000, 200
+#: Queries that found too few rows probe so many times the buckets next.
+WIDEN = 4
 #: Rows and queries that meet in one task at a time.
 BLOCK_ROWS, BLOCK_QUERIES = 20_000, 4_000
 
@@ -65,9 +68,14 @@ def distances(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return out
 
 
+def bucket_count(width: int) -> int:
+    """Buckets of a table for vectors of ``width`` components."""
+    return 2 << max(width - 1, 0).bit_length()
+
+
 def fit_probes(sample: np.ndarray, neighbours: int, target: float = TARGET_RECALL) -> int:
     """The fewest probes per table that find ``target`` of the true neighbours in ``sample``."""
-    buckets = 2 << max(sample.shape[1] - 1, 0).bit_length()
+    buckets = bucket_count(sample.shape[1])
     queries = sample[:SAMPLE_QUERIES]
     dots = queries @ sample.T
     near = (sample**2).sum(axis=1) - 2 * dots
@@ -99,7 +107,8 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 10) -> DataF
     """The nearest rows of ``vectors`` (vec_id, embedding) to each query among them.
 
     Returns query_id, rank from 1, vec_id and score, the Euclidean distance; ties go
-    to the smaller vec_id.  A query is not its own neighbour; rows that repeat a
+    to the smaller vec_id.  Every query gets ``neighbours`` rows, or all others if there are
+    fewer.  A query is not its own neighbour; rows that repeat a
     vec_id and its vector count once.  Vectors that are null, zero or hold null or
     non-finite components take no part, nor do rows without a vec_id or with
     another number of components than the most frequent one.
@@ -131,28 +140,23 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 10) -> DataF
     sample = classes.orderBy(F.xxhash64("key"), "key").limit(SAMPLE_ROWS).select("vector").toPandas()
     count = fit_probes(_matrix(sample["vector"], width), neighbours)
 
-    def buckets(probed: int):
+    def buckets(first: int, end: int):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 if len(batch):
                     x = _matrix(batch["vector"], width)
-                    found = np.concatenate([probes(x, t, probed) + (t << 21) for t in range(TABLES)], axis=1)
+                    found = np.concatenate([probes(x, t, end)[:, first:] + (t << 21) for t in range(TABLES)], axis=1)
                     yield batch.assign(buckets=list(found.astype(np.int32)))
         return run
 
-    probing = queries.select("class").distinct().join(classes.select("class", "vector"), "class")
-    probing = stored(spark, probing.mapInPandas(buckets(count), "class bigint, vector binary, buckets array<int>"), "vector_probes")
-    indexed = stored(spark, classes.select("class", "vector").mapInPandas(buckets(1), "class bigint, vector binary, buckets array<int>"), "vector_index")
+    indexed = stored(spark, classes.select("class", "vector").mapInPandas(buckets(0, 1), "class bigint, vector binary, buckets array<int>"), "vector_index")
 
     # Rows and queries of a bucket meet in blocks of bounded size.
     def blocks(df: DataFrame, size: int, name: str) -> DataFrame:
         return df.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
 
-    grid = stored(spark, blocks(indexed, BLOCK_ROWS, "row_blocks").join(blocks(probing, BLOCK_QUERIES, "query_blocks"), "bucket"), "vector_blocks")
     here, there = F.pmod(F.xxhash64("class"), F.col("row_blocks")).cast("int"), F.pmod(F.xxhash64("class"), F.col("query_blocks")).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    dealt_rows = indexed.select("class", "vector", F.explode("buckets").alias("bucket")).join(grid, "bucket").select("bucket", "class", "vector", here.alias("row_block"), each("query_blocks").alias("query_block"))
-    dealt_queries = probing.select("class", "vector", F.explode("buckets").alias("bucket")).join(grid, "bucket").select("bucket", "class", "vector", there.alias("query_block"), each("row_blocks").alias("row_block"))
 
     def rank(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(rows):
@@ -167,12 +171,33 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 10) -> DataF
         return pd.concat(out)
 
     block = ["bucket", "row_block", "query_block"]
-    found = dealt_queries.groupBy(*block).cogroup(dealt_rows.groupBy(*block)).applyInPandas(rank, "query bigint, class bigint, score double")
-    found = found.dropDuplicates(["query", "class"]).join(classes.select("class", "ids"), "class")
-    best = Window.partitionBy("query").orderBy("score", F.get("ids", F.lit(0)))
+
+    def search(asking: DataFrame, first: int, end: int) -> DataFrame:
+        """What the classes ``asking`` find in their buckets from ``first`` to ``end``."""
+        probing = stored(spark, asking.join(classes.select("class", "vector"), "class").mapInPandas(buckets(first, end), "class bigint, vector binary, buckets array<int>"), "vector_probes")
+        grid = stored(spark, blocks(indexed, BLOCK_ROWS, "row_blocks").join(blocks(probing, BLOCK_QUERIES, "query_blocks"), "bucket"), "vector_blocks")
+        dealt_rows = indexed.select("class", "vector", F.explode("buckets").alias("bucket")).join(grid, "bucket").select("bucket", "class", "vector", here.alias("row_block"), each("query_blocks").alias("query_block"))
+        dealt_queries = probing.select("class", "vector", F.explode("buckets").alias("bucket")).join(grid, "bucket").select("bucket", "class", "vector", there.alias("query_block"), each("row_blocks").alias("row_block"))
+        return dealt_queries.groupBy(*block).cogroup(dealt_rows.groupBy(*block)).applyInPandas(rank, "query bigint, class bigint, score double")
+
+    def closest(found: DataFrame) -> DataFrame:
+        best = Window.partitionBy("query").orderBy("score", F.get("ids", F.lit(0)))
+        known = found.dropDuplicates(["query", "class"]).join(classes.select("class", "ids"), "class")
+        return stored(spark, known.withColumn("place", F.row_number().over(best)).where(F.col("place") <= neighbours + 1).drop("place"), "vector_found")
+
+    asking = queries.select("class").distinct()
+    found = closest(search(asking, 0, count))
+    # A query finds itself too.
+    wanted = min(neighbours + 1, classes.agg(F.sum(F.size("ids"))).first()[0] or 0)
+    while count < bucket_count(width):
+        served = found.groupBy("query").agg(F.sum(F.size("ids")).alias("hits")).where(F.col("hits") >= wanted)
+        asking = stored(spark, asking.join(served, F.col("class") == F.col("query"), "left_anti"), "vector_asking")
+        if asking.isEmpty():
+            break
+        first, count = count, min(WIDEN * count, bucket_count(width))
+        found = closest(found.drop("ids").unionByName(search(asking, first, count)))
     listed = (
-        found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= neighbours + 1)
-        .select("query", "score", F.explode("ids").alias("vec_id"))
+        found.select("query", "score", F.explode("ids").alias("vec_id"))
         .groupBy("query").agg(F.sort_array(F.collect_list(F.struct("score", "vec_id"))).alias("near"))
     )
     others = F.slice(F.filter("near", lambda x: x["vec_id"] != F.col("query_id")), 1, neighbours)

@@ -169,6 +169,17 @@ def test_vector_search_recall_and_odd_rows(spark):
     assert vector_search.nearest(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.lit(True)).count() == 0
 
 
+def test_every_query_finds_enough_rows(spark):
+    # Tight clusters, by which the probes are fitted, and a few vectors far from all of them.
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(20, 32))
+    rows = [(i, (centres[i % 20] + 0.001 * rng.normal(size=32)).tolist()) for i in range(1000)]
+    rows += [(5000 + i, rng.normal(size=32).tolist()) for i in range(5)]
+    for table, wanted in ((rows, 10), (rows[-5:], 4)):
+        found = vector_search.nearest(spark.createDataFrame(table, "vec_id long, embedding array<double>"), F.col("vec_id") >= 5000)
+        assert {r.query_id: r["count"] for r in found.groupBy("query_id").count().collect()} == {5000 + i: wanted for i in range(5)}
+
+
 def test_pipeline_keeps_one_of_each_group(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:3]:
