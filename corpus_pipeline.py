@@ -15,10 +15,15 @@ from lakeloom.llm import language_id, mixing, near_duplicates, quality, sentence
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without text in any language, and fill in missing languages."""
-    judged = language_id.identify(docs, language_id.language_samples(docs))
-    known = judged.where(F.col("lang_pred") != language_id.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents without a letter, and fill in missing languages.
+
+    Without any labelled document there is nothing to learn from, and languages stay missing.
+    """
+    written = docs.where(language_id.has_letter("text"))
+    samples = language_id.language_samples(written)
+    if not samples:
+        return written
+    return language_id.identify(written, samples).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

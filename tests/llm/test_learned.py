@@ -180,6 +180,11 @@ def test_every_query_finds_enough_rows(spark):
         assert {r.query_id: r["count"] for r in found.groupBy("query_id").count().collect()} == {5000 + i: wanted for i in range(5)}
 
 
+def test_pipeline_keeps_unlabelled_documents(spark, data_root):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None), (3, "12 %", None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.keep_known_languages(spark, docs, data_root).collect()] == [(1, "some words", None)]
+
+
 def test_pipeline_keeps_one_of_each_group(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:3]:
