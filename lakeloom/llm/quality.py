@@ -19,7 +19,7 @@ WINDOW = 8
 MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
 SYMBOLS = "[#*$%&|<>]"
 
-#: Groups with fewer documents are judged together.
+#: Groups with fewer documents are judged by all of their language, or by all documents.
 MIN_GROUP = 200
 #: The estimate rests on this share of a group, the closest to its own centre.
 COVERAGE = 0.7
@@ -139,18 +139,22 @@ def judge(docs: DataFrame) -> DataFrame:
     """Counts, ``base_failed`` and ``kept`` for ``docs`` (text, lang, source, ...).
 
     The columns of ``docs`` but for ``text`` pass through.  Null languages and
-    sources are groups of their own; groups under ``MIN_GROUP`` documents are
-    judged together, and if even those are too few only the fixed limits apply.
+    sources are groups of their own.  A group under ``MIN_GROUP`` documents is compared
+    with all documents of its language, and if those are too few, with all there are.
     """
     spark = docs.sparkSession
     statistics = stored(spark, text_statistics(docs).withColumns(_features()), "quality_statistics")
-    key = F.to_json(F.struct("lang", "source"))
-    sizes = statistics.groupBy(key.alias("key")).agg(F.count("*").alias("n"))
-    pooled = F.when(F.col("n") >= MIN_GROUP, F.col("key")).otherwise("")
-    groups = stored(spark, sizes.select("key", pooled.alias("group"), F.sum("n").over(Window.partitionBy(pooled)).alias("members")), "quality_groups")
-    rows = statistics.withColumn("key", key).join(groups, "key").drop("key")
-    model = robust_model(rows.where(~base_failed() & (F.col("members") >= MIN_GROUP)).select("group", *FEATURES))
-    judged = _with_distance(rows, model, "left")
+    key, language = F.to_json(F.struct("lang", "source")), F.concat(F.lit("language "), F.to_json(F.struct("lang")))
+    sizes = statistics.groupBy(key.alias("key"), language.alias("language")).agg(F.count("*").alias("n"))
+    of_language = F.sum("n").over(Window.partitionBy("language"))
+    group = F.when(F.col("n") >= MIN_GROUP, F.col("key")).when(of_language >= MIN_GROUP, F.col("language")).otherwise("")
+    groups = stored(spark, sizes.select("key", "language", group.alias("group")), "quality_groups")
+    # A document serves every model in use that covers it.
+    covering = groups.select("key", F.explode(F.array("key", "language", F.lit(""))).alias("group"))
+    serves = covering.join(groups.select("group").distinct(), "group", "left_semi")
+    keyed = statistics.withColumn("key", key)
+    model = robust_model(keyed.where(~base_failed()).join(serves, "key").select("group", *FEATURES))
+    judged = _with_distance(keyed.join(groups.select("key", "group"), "key").drop("key"), model, "left")
     distance = F.col("distance") / F.col("scale")
     passed = [c for c in docs.columns if c != "text"]
     return judged.select(

@@ -111,3 +111,15 @@ def test_outliers_go_and_clean_texts_stay(spark):
     kept = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(rows, DOCS)).where("not base_failed").collect()}
     assert all(k for i, k in kept.items() if i < 1000)
     assert not any(k for i, k in kept.items() if i >= 1000)
+
+
+def test_small_groups_are_tested_too(spark):
+    # Made-up prose of random letters, and the same prose with symbols after every word.
+    letters = "abcdefghijklmnop"
+    prose = lambda i: " ".join("".join(random.Random(i * 1000 + k).choices(letters, k=3 + k % 5)) for k in range(60 + i % 90))
+    clean = [(i, prose(i), "en", "web") for i in range(120)]
+    odd = [(1000 + i, prose(i).replace(" ", "%%% "), "en", ["web", "tiny", None][i % 3]) for i in range(9)]
+    more = [(2000 + i, prose(i), "en", "books") for i in range(210)]
+    for rows in (clean + odd, clean + odd + more):
+        kept = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(rows, DOCS)).collect()}
+        assert all(kept[i] == (not 1000 <= i < 2000) for i in kept)
