@@ -42,11 +42,12 @@ PACK_SCHEMA = (
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A split never runs from one of these letters into one of these marks or digits.
 LETTER, MARK = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", r"!-@\[-`{-~"
-CHUNK = f"[{SPACE}]*[{LETTER}]+(?=[{MARK}])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
+#: The first alternative is the usual case; the others would find the same, but more slowly.
+CHUNK = f" [a-z]++(?= )|[{SPACE}]*+(?:[{LETTER}]++(?=[{MARK}])|[^{SPACE}]++)|[{SPACE}]++"
 
 
 @lru_cache(maxsize=1)
-def _table(definition: str) -> ChunkTable:
+def token_table(definition: str) -> ChunkTable:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
     from tokenizers import Tokenizer
 
@@ -98,7 +99,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     shared = spark.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, part, pack, start = _table(shared.value), TaskContext.get().partitionId(), 0, 0
+        table, part, pack, start = token_table(shared.value), TaskContext.get().partitionId(), 0, 0
         end = np.array([end_id], np.int32).tobytes()
         for batch in batches:
             for block in text_blocks(batch):
