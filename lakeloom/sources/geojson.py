@@ -16,7 +16,7 @@ one part; ring 0 of a part is its shell and the others are holes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,26 +63,44 @@ def features(documents: DataFrame, body: str = "body", key: str = "file_path") -
     ``crs.properties.name``; ``properties`` and ``geometry_json`` are JSON text.
     """
     doc = F.from_json(F.col(body), DOCUMENT_SCHEMA, {"mode": "PERMISSIVE"})
-    return (
-        documents.select(F.col(key).alias("file_path"), doc.alias("_d"))
-        .select(
-            "file_path",
-            F.col("_d.type").alias("collection_type"),
-            F.col("_d.crs.properties.name").alias("crs_name"),
-            F.posexplode("_d.features").alias("feature_ordinal", "_f"),
-        )
-        .hint("rebalance")  # one large document becomes work for many tasks
-        .select(
-            "file_path",
-            F.col("feature_ordinal").cast("int").alias("feature_ordinal"),
-            "collection_type",
-            "crs_name",
-            F.col("_f.properties").alias("properties"),
-            F.col("_f.geometry").alias("geometry_json"),
-        )
+    return _flattened(documents.select(F.col(key).alias("file_path"), doc.alias("_d")))
+
+
+def _flattened(parsed: DataFrame) -> DataFrame:
+    """Feature rows of ``parsed`` (file_path, _d), ``_d`` being a document."""
+    rows = parsed.select(
+        "file_path",
+        F.col("_d.type").alias("collection_type"),
+        F.col("_d.crs.properties.name").alias("crs_name"),
+        F.posexplode("_d.features").alias("feature_ordinal", "_f"),
+    )
+    if not rows.isStreaming:
+        rows = rows.hint("rebalance")  # one large document becomes work for many tasks
+    return rows.select(
+        "file_path",
+        F.col("feature_ordinal").cast("int").alias("feature_ordinal"),
+        "collection_type",
+        "crs_name",
+        F.col("_f.properties").alias("properties"),
+        F.col("_f.geometry").alias("geometry_json"),
     )
 
 
+def read_features(spark: SparkSession, path: str, streaming: bool = False, max_files: int | None = None) -> DataFrame:
+    """The rows of ``features`` for GeoJSON files, each holding one document of any layout.
+
+    ``path`` is a file, a folder read with all its sub-folders, or a pattern; a stream needs a
+    folder or pattern and takes each new file once, at most ``max_files`` in a batch.  Files may be
+    compressed.  ``file_path`` is the file's full path.  Spark's JSON reader parses each file as it
+    reads it, so a file's text is never a value of its own.
+    """
+    reader = (spark.readStream if streaming else spark.read).schema(DOCUMENT_SCHEMA).option("multiLine", True).option("recursiveFileLookup", True)
+    if streaming and max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    members = F.struct(*DOCUMENT_SCHEMA.names)
+    return _flattened(reader.json(path).select(F.col("_metadata.file_path").alias("file_path"), members.alias("_d")))
+
+
 def _positions_xy(coords: Column) -> Column:
     """Keep x and y of every position; a position with fewer is null."""
     return F.transform(
@@ -99,44 +117,30 @@ def _positions_xy(coords: Column) -> Column:
 def decode(features_df: DataFrame, srid: Column | None = None) -> DataFrame:
     """Add ``status`` and ``geometry`` to feature rows.
 
-    status is ``null_geometry``, ``unsupported_type``, ``invalid_coordinates``,
-    ``unclosed_ring`` or ``ok``; geometry is null unless ok.  The srid is 28992
+    status is ``null_geometry``, ``unsupported_type``, ``unclosed_ring`` (also for a ring that has
+    something else than positions) or ``ok``; geometry is null unless ok.  The srid is 28992
     when the document's crs names it, else 4326, unless ``srid`` is given.
     """
-    head = F.from_json(F.col("geometry_json"), GEOMETRY_HEAD)
-    gtype = head["type"]
-    raw = head["coordinates"]
-    poly = F.from_json(raw, COORDS.elementType)
-    multi = F.from_json(raw, COORDS)
-    coords = F.when(gtype == "Polygon", F.array(poly)).when(gtype == "MultiPolygon", multi)
-    coords = _positions_xy(coords)
-    rings = F.flatten(F.col("_coords"))
-    bad_position = F.exists(F.flatten(rings), lambda p: p.isNull())
-    unclosed = F.exists(
-        rings,
-        lambda r: (F.size(r) < 4) | (F.element_at(r, 1) != F.element_at(r, -1)),
+    # Generators, so that what they parse is computed once, whatever is asked of it later.
+    parsed = features_df.select("*", F.explode(F.array(F.from_json("geometry_json", GEOMETRY_HEAD))).alias("_head"))
+    gtype, raw = F.col("_head.type"), F.col("_head.coordinates")
+    parts = F.when(gtype == "Polygon", F.array(F.from_json(raw, COORDS.elementType))).when(gtype == "MultiPolygon", F.from_json(raw, COORDS))
+    parsed = parsed.select("*", F.explode(F.array(_positions_xy(parts))).alias("_parts"))
+    closed = F.forall(
+        F.flatten("_parts"),
+        lambda ring: (F.size(ring) >= 4) & (F.element_at(ring, 1) == F.element_at(ring, -1)) & F.forall(ring, lambda p: p.isNotNull()),
     )
     status = (
-        F.when(F.col("geometry_json").isNull() | (F.col("geometry_json") == "null"), F.lit("null_geometry"))
-        .when(~F.coalesce(gtype.isin("Polygon", "MultiPolygon"), F.lit(False)), F.lit("unsupported_type"))
-        .when(F.col("_coords").isNull() | F.coalesce(bad_position, F.lit(True)), F.lit("invalid_coordinates"))
-        .when(F.coalesce(unclosed, F.lit(True)), F.lit("unclosed_ring"))
-        .otherwise(F.lit("ok"))
+        F.when(F.col("geometry_json").isNull() | (F.col("geometry_json") == "null"), "null_geometry")
+        .when(~F.coalesce(gtype.isin("Polygon", "MultiPolygon"), F.lit(False)), "unsupported_type")
+        .when(F.coalesce(closed, F.lit(False)), "ok")
+        .otherwise("unclosed_ring")
     )
     if srid is None:
-        srid = F.when(F.coalesce(F.col("crs_name").contains("28992"), F.lit(False)), F.lit(28992)).otherwise(
-            F.lit(4326)
-        )
-    geometry = F.when(
-        F.col("status") == "ok",
-        F.struct(gtype.alias("type"), srid.cast("int").alias("srid"), F.col("_coords").alias("coordinates")),
-    )
-    return (
-        features_df.withColumn("_coords", coords)
-        .withColumn("status", status)
-        .withColumn("geometry", geometry)
-        .drop("_coords")
-    )
+        srid = F.when(F.contains("crs_name", F.lit("28992")), 28992).otherwise(4326)
+    geometry = F.struct(gtype.alias("type"), srid.cast("int").alias("srid"), F.col("_parts").alias("coordinates"))
+    judged = parsed.select("*", F.explode(F.array(status)).alias("status"))
+    return judged.select(*features_df.columns, "status", F.when(F.col("status") == "ok", geometry).alias("geometry"))
 
 
 def property_text(name: str, properties: str = "properties") -> Column:
