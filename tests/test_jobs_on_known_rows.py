@@ -1,12 +1,15 @@
 """Re-cleaned months, skipped files and pickups in zones, on rows with known answers."""
 
+import math
 import os
 import uuid
 from datetime import UTC, datetime
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from lakeloom.plans import landing, pickups, trips
+from lakeloom.operators import planar, tessellate
+from lakeloom.plans import landing, neighbourhoods, pickups, trips
 from lakeloom.sources import catalog
 from lakeloom.sources.trips import TRIP_SCHEMA
 from lakeloom.streaming import trip_report
@@ -81,3 +84,49 @@ def test_report_reads_newest_committed_batch(spark, tmp_path):
         spark.createDataFrame([("A", "2019-12-01", mean)], "Vendor string, Pickup_Date string, Average_Passengers double").write.parquet(f"{tmp_path}/batch={batch}")
     (tmp_path / "batch=11").mkdir()
     assert [r.Average_Passengers for r in trip_report.report(spark, str(tmp_path)).collect()] == [2.0]
+
+
+def test_density_has_every_day_and_areas_on_the_sphere(spark):
+    at = lambda day, x=0.5: {"Pickup_Longitude": x, "Pickup_Latitude": 60.5, "Pickup_DateTime": datetime(2019, 12, day, 23, 59, tzinfo=UTC)}
+    raw = trip_table(spark, [at(1), at(1), at(31), at(31, 5.0), {**at(1), "Pickup_DateTime": datetime(2020, 1, 1, tzinfo=UTC)}])
+    box = ([[[[0.0, 60.0], [1.0, 60.0], [1.0, 61.0], [0.0, 61.0], [0.0, 60.0]], [[0.1, 60.1], [0.1, 60.2], [0.2, 60.2], [0.2, 60.1], [0.1, 60.1]]]],)
+    line = ([[[[0.0, 60.5], [1.0, 60.5], [0.0, 60.5], [0.0, 60.5]]]],)
+    zones = spark.createDataFrame([("f", 0, 7, box), ("f", 1, 8, line)], "file_path string, feature_ordinal int, zone_id long, geometry struct<coordinates:array<array<array<array<double>>>>>")
+    rows = pickups.pickup_density(raw, zones).collect()
+    days = {(r.zone_id, r.Pickup_Date.day): r for r in rows}
+    assert len(rows) == len(days) == 62
+    assert {k: r.pickups for k, r in days.items() if r.pickups} == {(7, 1): 2, (7, 31): 1, (8, 1): 2, (8, 31): 1}
+    cap = lambda south, north, width: 6371.0088**2 * math.radians(width) * (math.sin(math.radians(north)) - math.sin(math.radians(south)))
+    want = cap(60, 61, 1) - cap(60.1, 60.2, 0.1)
+    assert math.isclose(days[7, 1].area_km2, want, rel_tol=1e-9) and math.isclose(days[7, 1].pickups_per_km2, 2 / want, rel_tol=1e-9)
+    assert days[8, 1].area_km2 == 0 and days[8, 1].pickups_per_km2 is None
+
+
+def test_tiles_decide_like_the_whole_zone(spark):
+    """Points all over a zone of many tiles, also on its corners, sides and tile borders."""
+    rng = np.random.default_rng(2)
+    turns = np.linspace(0, 2 * np.pi, 40, endpoint=False)
+    shell = np.round(np.c_[np.cos(turns), np.sin(turns)] * rng.uniform(0.03, 0.08, (40, 1)), 3)
+    ring = [*shell.tolist(), shell[0].tolist()]
+    hole = [[-0.01, -0.01], [0.01, -0.01], [0.01, 0.01], [-0.01, 0.01], [-0.01, -0.01]]
+    points = [*shell.tolist(), *hole, *np.round(rng.uniform(-0.09, 0.09, (1500, 2)), 3).tolist()]
+    raw = trip_table(spark, [{"Pickup_Longitude": x, "Pickup_Latitude": y} for x, y in points])
+    zones = spark.createDataFrame([("f", 0, 1, ([[ring, hole]],))], "file_path string, feature_ordinal int, zone_id long, geometry struct<coordinates:array<array<array<array<double>>>>>")
+    whole = raw.join(zones).where(pickups.in_region(F.col("geometry.coordinates"), F.col("Pickup_Longitude"), F.col("Pickup_Latitude"))).count()
+    assert pickups.pickups_per_zone(raw, zones).first().pickups == whole > 300
+    assert pickups.zone_tiles(zones).where("_sides is null").count() > 10
+
+
+def test_residents_are_spread_by_area(spark):
+    x, y = 5.1, 52.1
+    box = lambda x, side: [[x, y], [x + side, y], [x + side, y + side], [x, y + side], [x, y]]
+    schema = "file_path string, feature_ordinal int, residents double, geometry struct<type:string,srid:int,coordinates:array<array<array<array<double>>>>>"
+    twice = ("f", 0, 100.0, ("MultiPolygon", 4326, [[box(x, 0.01)], [box(x + 0.002, 0.01)]]))  # overlapping parts
+    rest = [("f", 1, 50.0, ("Polygon", 4326, [[box(x, 0.01)]])), ("f", 2, -99999999.0, ("Polygon", 4326, [[box(x, 0.01)]])), ("f", 3, None, None), ("f", 4, 7.0, None)]
+    got = neighbourhoods.residents_per_cell(spark, spark.createDataFrame([twice, *rest], schema)).collect()
+    assert len({r.cell_id for r in got}) == len(got) > 5
+    assert math.isclose(sum(r.residents for r in got), 150.0, rel_tol=1e-9)
+    most = max(got, key=lambda r: r.residents)  # a cell inside both holds its share of each
+    box_cells = tessellate.tessellate(spark.createDataFrame([rest[0]], schema), "geometry").where(F.col("cell_id") == most.cell_id)
+    cell = box_cells.where("is_core").select(planar.ring_area(F.col("boundary"))).first()[0]
+    assert math.isclose(most.residents, cell * (100 / 0.00012 + 50 / 0.0001), rel_tol=1e-9)
