@@ -9,8 +9,10 @@
    components.
 4. Within a cluster of several components all sets meet in blocks, where a matrix
    product counts what they share; only links that join components come out.
-5. Classes that met in a bucket but lie in different clusters are compared one by
-   one.  After that, no pair that met in a bucket is undecided.
+5. Buckets may still hold strangers, often very many that share a common passage.  Similar
+   sets have one of their rarest shingles in common, so these classes meet again by such
+   shingles, which a common passage is not among.  After that, no pair that met in a bucket is
+   undecided.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ BAND_BYTES = 2 * setsketch.ROWS
 BLOCK_SETS, BLOCK_SHINGLES = 1_000, 1_000_000
 #: Bits of the filter on text keys, and of each bitmap that Spark builds for it.
 FILTER_BITS, BITMAP_BITS = 1 << 25, 1 << 15
+#: Counters that tell rare shingles from frequent ones, however many shingles there are.
+COUNTERS = 1 << 17
 
 
 def _sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -89,10 +93,9 @@ def _may_be_wanted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(bits), bucket(F.col("text_key")) == F.col("_bucket")).where(bit).drop("_bucket", "_bits")
 
 
-def _texts(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """One text of each class in ``pairs``."""
+def _texts(wanted: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """One text of each class in ``wanted``."""
     spark = docs.sparkSession
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     first = stored(spark, classes.join(wanted, "class").select("class", F.col("doc_id").alias("id"), F.col("text_key").alias("key")), "near_duplicate_wanted")
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     return stored(spark, _may_be_wanted(keyed, first).join(first, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))).select("class", "text"), "near_duplicate_texts")
@@ -155,22 +158,59 @@ def _links_in_clusters(members: DataFrame, classes: DataFrame, texts: DataFrame,
     return meeting.groupBy("cluster", "one", "two").applyInPandas(compare, "a bigint, b bigint")
 
 
-def _across_clusters(shared: DataFrame, clusters: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket but no cluster; buckets of two are decided.
-
-    Strangers meet the many members of a cluster by chance.  The join itself
-    therefore asks for as many equal registers as such a similarity gives
-    at the very least, and such pairs never become rows.
-    """
+def _open_classes(shared: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Classes (class, cluster) that share a bucket with other clusters; buckets of two are decided."""
     rows = shared.where("members > 2").join(clusters, F.col("class") == F.col("node"), "left").select("bucket", "class", F.coalesce("component", "class").alias("cluster"))
     several = rows.groupBy("bucket").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low <> high").select("bucket")
-    rows = stored(shared.sparkSession, rows.join(several, "bucket").join(classes.select("class", "sketch"), "class"), "near_duplicate_open")
+    return stored(shared.sparkSession, rows.join(several, "bucket").select("class", "cluster").distinct(), "near_duplicate_open")
+
+
+def _frequencies(texts: DataFrame, shingle_words: int) -> np.ndarray:
+    """How many shingles of ``texts`` fall to each counter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch.column("text"):
+                np.add.at(counts, shingle_set(text.as_py(), shingle_words) % np.uint64(COUNTERS), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used])], names=["counter", "n"])
+
+    found = np.zeros(COUNTERS, np.int64)
+    for row in texts.select("text").mapInArrow(run, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toLocalIterator():
+        found[row.counter] = row.n
+    return found
+
+
+def rarest(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
+    """So many of the rarest shingles of a set that any similar set has one of its own rarest among them.
+
+    A similar set shares at least ``percent`` of a hundred shingles; one more than the rest cannot all be missing.
+    """
+    order = np.lexsort((shingles, frequency[shingles % np.uint64(len(frequency))]))
+    return shingles[order[: len(shingles) - -(-percent * len(shingles) // 100) + 1]]
+
+
+def _across_clusters(members: DataFrame, classes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs of ``members`` (class, cluster) from different clusters with a common shingle among their rarest."""
+    spark = members.sparkSession
+    frequency = spark.sparkContext.broadcast(_frequencies(texts, shingle_words))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch):
+                found = [rarest(shingle_set(text.as_py(), shingle_words), frequency.value, percent) for text in block.column("text")]
+                owners = np.repeat(block.column("class").to_numpy(), [len(x) for x in found])
+                yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.concatenate(found).view(np.int64))], names=["class", "shingle"])
+
+    sized = members.join(classes.select("class", "n_shingles"), "class")
+    rows = stored(spark, texts.mapInArrow(run, "class bigint, shingle bigint").join(sized, "class"), "near_duplicate_rarest")
+    # Most such shingles belong to one cluster, which is settled already.
+    several = rows.groupBy("shingle").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low <> high").select("shingle")
+    rows = stored(spark, rows.join(several, "shingle"), "near_duplicate_rarest")
     other = rows.select(*[F.col(c).alias(f"other_{c}") for c in rows.columns])
-    register = lambda column, i: F.substring(column, 2 * i + 1, 2)
-    places = F.sequence(F.lit(0), F.lit(setsketch.REGISTERS - 1))
-    equal = F.size(F.filter(places, lambda i: register(F.col("sketch"), i) == register(F.col("other_sketch"), i)))
-    apart = (F.col("bucket") == F.col("other_bucket")) & (F.col("cluster") < F.col("other_cluster"))
-    met = rows.join(other, apart & (equal >= setsketch.least_agreement(percent / 100)))
+    similar_size = 100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles")
+    met = rows.join(other, (F.col("shingle") == F.col("other_shingle")) & (F.col("cluster") < F.col("other_cluster")) & similar_size)
     return met.select(F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b")).distinct()
 
 
@@ -196,14 +236,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     shared = stored(spark, placed.join(buckets, "bucket"), "near_duplicate_buckets")
     pairs = shared.where("class <> head").select(F.col("head").alias("a"), F.col("class").alias("b")).distinct()
     plausible = stored(spark, _plausible(pairs, classes, percent), "near_duplicate_pairs")
-    texts = _texts(plausible, classes, docs)
+    texts = _texts(plausible.select(F.explode(F.array("a", "b")).alias("class")).distinct(), classes, docs)
     links = stored(spark, _links(plausible, texts, shingle_words, percent), "near_duplicate_links")
     found, clusters = connected_components(links), connected_components(plausible)
 
     members = clusters.select(F.col("node").alias("class"), F.col("component").alias("cluster")).join(found, F.col("class") == F.col("node"), "left").select("class", "cluster", F.coalesce("component", "class").alias("component"))
     inside = _links_in_clusters(members, classes, texts, shingle_words, percent)
-    across = stored(spark, _plausible(_across_clusters(shared, clusters, classes, percent), classes, percent), "near_duplicate_pairs")
-    links = links.unionByName(inside).unionByName(_links(across, _texts(across, classes, docs), shingle_words, percent))
+    strangers = _open_classes(shared, clusters)
+    their_texts = _texts(strangers.select("class"), classes, docs)
+    across = stored(spark, _plausible(_across_clusters(strangers, classes, their_texts, shingle_words, percent), classes, percent), "near_duplicate_pairs")
+    links = links.unionByName(inside).unionByName(_links(across, their_texts, shingle_words, percent))
     found = connected_components(links)
 
     grouped = classes.join(found, F.col("class") == F.col("node"), "left").select("set_key", "doc_id", F.coalesce("component", "class").alias("component"))

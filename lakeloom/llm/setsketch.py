@@ -67,8 +67,3 @@ def may_reach(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarr
     score = similarity_likelihood(a, b, size_a, size_b)
     reaching = score[:, GRID >= similarity - 0.005].max(axis=1)
     return reaching >= score.max(axis=1) - doubt
-
-
-def least_agreement(similarity: float) -> int:
-    """Equal registers that sets of this similarity have, less five standard errors."""
-    return int(REGISTERS * similarity - 5 * np.sqrt(REGISTERS * similarity * (1 - similarity)))

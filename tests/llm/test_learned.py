@@ -150,6 +150,30 @@ def test_near_duplicates_equal_all_pairs(spark, size):
     assert all(got[i].kept == (want[i] == i) for i in got)
 
 
+def test_thousands_of_documents_share_a_passage(spark):
+    """Strangers around a passage stay apart, and the few real copies among them are found."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(30_000)]
+    passage = [rng.choice(words) for _ in range(40)]
+    texts = [[*passage, *(rng.choice(words) for _ in range(14))] for _ in range(3000)]
+    for i in range(0, 600, 3):  # every third of the first has a copy with another word at the end
+        texts.append([*texts[i][:-1], "new"])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, 2).collect()}
+    assert got == {i: i if i < 3000 else 3 * (i - 3000) for i in range(len(texts))}
+
+
+def test_similar_sets_share_one_of_their_rarest_shingles():
+    rng = np.random.default_rng(6)
+    frequency = rng.integers(0, 50, 64)
+    for _ in range(300):
+        a = np.unique(rng.integers(0, 2**63, rng.integers(1, 60), dtype=np.uint64))
+        b = np.unique(np.concatenate([a[rng.random(len(a)) > 0.1], rng.integers(0, 2**63, rng.integers(0, 5), dtype=np.uint64)]))
+        shared = len(np.intersect1d(a, b))
+        if 100 * shared >= 80 * (len(a) + len(b) - shared):
+            assert len(np.intersect1d(near_duplicates.rarest(a, frequency, 80), near_duplicates.rarest(b, frequency, 80)))
+
+
 def test_vector_search_recall_and_odd_rows(spark):
     rng = np.random.default_rng(2)
     vectors = [rng.normal(size=24).tolist() for _ in range(1500)]
