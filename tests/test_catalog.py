@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeloom import context
 from lakeloom.plans import trips
-from lakeloom.sources import catalog
+from lakeloom.sources import catalog, trip_files
 
 
 def test_overwrite_merge_keeps_location_comment_and_columns(spark):
@@ -39,3 +39,34 @@ def test_row_count_takes_name_as_parameter(spark):
     name = f"ll_rc_{uuid.uuid4().hex[:8]}"
     spark.createDataFrame([(1,), (1,), (None,)], "a int").createOrReplaceTempView(name)
     assert catalog.row_count(spark, name).first()["NumberOfRecords"] == 3
+
+
+def test_a_table_is_replaced_by_a_filter_of_itself(spark):
+    where, schema = context.run_dir(spark, "test_own_rows"), context.run_schema("own")
+    catalog.create_schema(spark, schema, f"{where}/schema")
+    name = f"{schema}.t"
+    rows = spark.createDataFrame([(i, f"r{i}") for i in range(10)], "a int, b string")
+    catalog.overwrite_merge_schema(spark, rows, name, location=f"{where}/t")
+    kept = spark.table(name).where("a >= 7").withColumn("c", F.col("a") * 2)
+    assert sorted(map(tuple, catalog.overwrite_merge_schema(spark, kept, name).collect())) == [(7, "r7", 14), (8, "r8", 16), (9, "r9", 18)]
+    by_path = spark.read.parquet(f"{where}/t").where("a = 8")
+    assert [tuple(r) for r in catalog.overwrite_merge_schema(spark, by_path, name).collect()] == [(8, "r8", 16)]
+
+
+def test_a_partition_is_replaced_by_its_own_rows(spark):
+    where, schema = context.run_dir(spark, "test_own_partition"), context.run_schema("own")
+    catalog.create_schema(spark, schema, f"{where}/schema")
+    rows = spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "a int, p int")
+    catalog.create_external_table(spark, f"{schema}.t", rows.schema, f"{where}/t", partition_by=["p"])
+    rows.write.insertInto(f"{schema}.t", overwrite=True)
+    catalog.replace_partition(spark, spark.table(f"{schema}.t").where("a = 2"), f"{schema}.t", {"p": 1})
+    assert sorted(map(tuple, spark.table(f"{schema}.t").collect())) == [(2, 1), (3, 2)]
+
+
+def test_files_are_listed_without_being_read(spark, tmp_path):
+    (tmp_path / "2019-12").mkdir()
+    (tmp_path / "2019-12" / "a.csv.gz").write_bytes(b"no gzip at all")
+    (tmp_path / "b.txt").write_text("b")
+    files = {r.path.rsplit("/", 1)[1]: (r.bytes, r.year_month, r.modified_at is not None) for r in trip_files.list_files(spark, str(tmp_path)).collect()}
+    assert files == {"a.csv.gz": (14, "2019-12", True), "b.txt": (1, None, True)}
+    assert trip_files.list_files(spark, str(tmp_path), "*.gz").count() == 1
