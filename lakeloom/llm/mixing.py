@@ -88,7 +88,7 @@ def repetitions(docs: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame
 
     Also adds ``source_size`` and ``target`` of its source.  A null source is a
     source of its own.  Documents without words are taken with the others but count
-    nothing; repeated rows share one draw.
+    nothing; repeated rows share one draw.  Columns of ``docs`` named like one of ``plan`` give way to it.
     """
     once_more = F.coalesce(F.col("_draw") <= F.col("last_draw"), F.lit(False)).cast("long")
     kept = docs.drop(*plan.drop("source").columns, "copies")
@@ -100,9 +100,17 @@ def repetitions(docs: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame
 
 
 def mixed(docs: DataFrame, epochs: float = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
-    """The mixture itself: every document as many times as it is taken."""
-    counted = repetitions(docs, mixing_plan(docs, epochs, seed), seed)
-    return counted.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """The mixture itself: every document of ``docs`` (doc_id, text, source, ...) as many times as it is taken.
+
+    All columns of ``docs`` stay, whatever their names.  An empty table gives an empty mixture.
+    """
+    # Other columns wait under names that the plan doesn't use.
+    used = ("doc_id", "text", "source")
+    waiting = {c: f"_{i}" for i, c in enumerate(docs.columns) if c not in used}
+    plain = docs.select(*used, *[F.col(f"`{c}`").alias(name) for c, name in waiting.items()])
+    counted = repetitions(plain, mixing_plan(plain, epochs, seed), seed)
+    copies = counted.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return copies.select(*[F.col(waiting.get(c, c)).alias(c) for c in docs.columns])
 
 
 def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -135,14 +135,22 @@ def robust_model(rows: DataFrame) -> DataFrame:
     return stored(spark, model.join(scale, "group"), "quality_model")
 
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
 def judge(docs: DataFrame) -> DataFrame:
-    """Counts, ``base_failed`` and ``kept`` for ``docs`` (text, lang, source, ...).
+    """Counts, ``base_failed``, ``distance`` and ``kept`` for ``docs`` (text, lang, source, ...).
 
-    The columns of ``docs`` but for ``text`` pass through.  Null languages and
-    sources are groups of their own.  A group under ``MIN_GROUP`` documents is compared
+    The columns of ``docs`` but for ``text`` pass through; those named like a new column give
+    way to it.  Null languages and sources are groups of their own.  Repeated rows are judged each
+    for itself, a null text has no words, and an empty table gives no rows.  A group under ``MIN_GROUP`` documents is compared
     with all documents of its language, and if those are too few, with all there are.
     """
     spark = docs.sparkSession
+    added = {"text", "base_failed", "distance", "kept", *COUNTS}
+    passed = [c for c in docs.columns if c.lower() not in added]
+    # Under other names, as they might clash with those used here.
+    docs = docs.select("text", "lang", "source", *[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(passed)])
     statistics = stored(spark, text_statistics(docs).withColumns(_features()), "quality_statistics")
     key, language = F.to_json(F.struct("lang", "source")), F.concat(F.lit("language "), F.to_json(F.struct("lang")))
     sizes = statistics.groupBy(key.alias("key"), language.alias("language")).agg(F.count("*").alias("n"))
@@ -156,9 +164,8 @@ def judge(docs: DataFrame) -> DataFrame:
     model = robust_model(keyed.where(~base_failed()).join(serves, "key").select("group", *FEATURES))
     judged = _with_distance(keyed.join(groups.select("key", "group"), "key").drop("key"), model, "left")
     distance = F.col("distance") / F.col("scale")
-    passed = [c for c in docs.columns if c != "text"]
     return judged.select(
-        *passed, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed().alias("base_failed"),
+        *[F.col(f"_{i}").alias(c) for i, c in enumerate(passed)], *COUNTS, base_failed().alias("base_failed"),
         distance.alias("distance"), (~base_failed() & (F.coalesce(distance, F.lit(0.0)) <= CUTOFF)).alias("kept"),
     )
 

@@ -123,3 +123,21 @@ def test_small_groups_are_tested_too(spark):
     for rows in (clean + odd, clean + odd + more):
         kept = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(rows, DOCS)).collect()}
         assert all(kept[i] == (not 1000 <= i < 2000) for i in kept)
+
+
+#: Columns named like those that the rules and the mixture work with.
+CLASHING = ("key", "N_words", "group", "kept", "distance", "weight", "target", "copies", "size", "_0", "language")
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "some words here", "en", "s")] * 3 + [(2, None, None, None)]])
+def test_columns_with_clashing_names(spark, rows):
+    docs = spark.createDataFrame(rows, DOCS)
+    for name in CLASHING:
+        docs = docs.selectExpr("*", f"concat('mine ', doc_id) AS `{name}`")
+    judged = quality.judge(docs)
+    assert len({c.lower() for c in judged.columns}) == len(judged.columns) and judged.schema["n_words"].dataType.typeName() == "long"
+    assert sorted((r.doc_id, r.key, r.weight, r.n_words) for r in judged.collect()) == sorted((r[0], f"mine {r[0]}", f"mine {r[0]}", len((r[1] or "").split())) for r in rows)
+    mixture = mixing.mixed(docs)
+    assert mixture.columns == docs.columns
+    # A source without a word has nothing to be taken.
+    assert {tuple(r) for r in mixture.collect()} == {tuple(r) for r in docs.where("text is not null").collect()}
