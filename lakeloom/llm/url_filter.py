@@ -129,16 +129,20 @@ def judge_templates(urls: DataFrame) -> DataFrame:
     )
 
 
-def filter_urls(urls: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def filter_urls(urls: DataFrame, rules: tuple[Rule, ...] = RULES, labels: Column | None = None) -> DataFrame:
     """Add host, path, rule, verdict, template and purity to ``urls`` (url, ...).
 
-    A rule decides where one fits, and its verdicts are the labels from which
-    templates learn; templates decide the rest.  Null URLs and those without
-    ``://`` share an empty host and are allowed.  Repeated rows stay repeated.
+    A rule decides where one fits, and its verdicts are labels from which templates learn; templates
+    decide the rest.  ``labels`` tells of further URLs whether they are good, and is null for the others: these
+    labels may say of a part of a template what holds for all of it.  Null URLs and those without
+    ``://`` share an empty host and are allowed unless labels speak against it.  Repeated rows stay repeated,
+    columns named like a new one give way to it, and an empty table gives no rows.
     """
-    known = urls.drop("host", "path", "rule", "verdict", "template", "parent", "purity", "good", "branch")
-    ruled = url_parts(known).withColumns({"rule": longest_rule(rules, "name"), "verdict": longest_rule(rules, "verdict")})
-    rows = _templates(ruled.withColumn("good", F.col("verdict") == "allow"), rules)
+    labelled = urls.withColumn("good", (F.lit(None) if labels is None else labels).cast("boolean"))
+    labelled = labelled.drop("host", "path", "rule", "verdict", "template", "parent", "purity", "branch")
+    known = labelled.drop("good")
+    ruled = url_parts(labelled).withColumns({"rule": longest_rule(rules, "name"), "verdict": longest_rule(rules, "verdict")})
+    rows = _templates(ruled.withColumn("good", F.coalesce(F.col("verdict") == "allow", "good")), rules)
     verdicts = stored(urls.sparkSession, judge_templates(rows).drop("branch"), "url_verdicts")
     learned = F.when(F.col("purity") < MIN_PURITY, "block").otherwise("allow")
     return rows.join(verdicts, ["host", "template"]).withColumn("verdict", F.coalesce("verdict", learned)).select(*known.columns, "host", "path", "rule", "verdict", "template", "purity")

@@ -85,6 +85,16 @@ def test_rules_do_not_decide_for_other_segments_of_small_hosts(spark):
     assert all((r.verdict == "allow") == r.path.startswith("/x/new") for r in rows)
 
 
+def test_templates_decide_for_urls_without_a_rule(spark):
+    """A third of the pages of a shop's calendar are known to be worthless; the rest of it goes with them."""
+    urls = [(f"http://shop.org/{part}/{i}", i % 3 != 0, part == "news") for part in ("calendar", "news") for i in range(60)]
+    rows = [(url, None if unknown else good, "mine") for url, unknown, good in urls] + [("http://b.org/calendar/1", None, "mine"), (None, None, "mine")]
+    known = spark.createDataFrame(rows, "url string, useful boolean, verdict string")
+    got = {r.url: (r.rule, r.verdict) for r in url_filter.filter_urls(known, labels=F.col("useful")).collect()}
+    assert got == {url: (None, "allow" if good else "block") for url, _, good in urls} | {"http://b.org/calendar/1": (None, "allow"), None: (None, "allow")}
+    assert url_filter.filter_urls(known.limit(0)).count() == 0
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     judged = language_id.identify_documents(docs).where("held_out").join(docs.where("lang is not null").select("doc_id", "lang"), "doc_id").collect()
