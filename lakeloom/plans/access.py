@@ -375,6 +375,37 @@ def privilege_changes(wanted: DataFrame, in_force: DataFrame) -> DataFrame:
     return met.where(F.col("action") == F.col("_other")).select("action", *PRIVILEGE)
 
 
+def access_gaps(in_force: DataFrame) -> DataFrame:
+    """Privileges without effect, since their holder may not use the catalog or schema above.
+
+    One row per holder, place and privilege missing there; ``blocked`` counts the holder's rows
+    below that place.  Use of a catalog comes from the catalog itself, use of a schema from
+    the schema or its catalog.  Rows are counted per schema before they are joined, and missing
+    privileges do not hide each other: granting all that is listed leaves no gap.
+    """
+    holder = ["catalog_name", "grantee", "principal_kind"]
+    privilege, on_catalog = F.col("privilege"), F.col("level") == "catalog"
+
+    def held(where: Column, name: str) -> Column:
+        return F.coalesce(F.bool_or(where & privilege.isin(name, "ALL_PRIVILEGES")), F.lit(False))
+
+    schemas = in_force.groupBy(*holder, "schema_name").agg(
+        F.count(F.when(~on_catalog, 1)).alias("blocked"),
+        held(on_catalog, "USE_CATALOG").alias("catalog_used"),
+        held(on_catalog, "USE_SCHEMA").alias("schemas_used"),
+        held(F.col("level") == "schema", "USE_SCHEMA").alias("schema_used"),
+    )
+    catalogs = schemas.groupBy(*holder).agg(
+        F.sum("blocked").alias("blocked"), F.bool_or("catalog_used").alias("catalog_used"), F.bool_or("schemas_used").alias("schemas_used")
+    )
+    no_catalog = catalogs.where("blocked > 0 AND NOT catalog_used").withColumns({"schema_name": F.lit(None).cast("string"), "missing": F.lit("USE_CATALOG")})
+    users = catalogs.where("schemas_used").select(*holder)
+    closed = schemas.where("blocked > 0 AND NOT schema_used")
+    no_schema = closed.join(users, null_safe_on(closed, users, holder), "left_anti").withColumn("missing", F.lit("USE_SCHEMA"))
+    columns = ["catalog_name", "schema_name", "grantee", "principal_kind", "missing", "blocked"]
+    return no_catalog.select(*columns).unionByName(no_schema.select(*columns))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -442,6 +473,11 @@ def access_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{where}/grants")
 
 
+def access_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted privileges that need another one to take effect."""
+    return access_gaps(access_review_job(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- check queries in DuckDB SQL
 
 # Extras outside the allow-list, or held by a read-only principal.

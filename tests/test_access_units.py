@@ -39,3 +39,25 @@ def test_changes_turn_one_set_into_the_other(spark):
     changes = access.privilege_changes(wanted, in_force)
     assert sorted((r.action, r.privilege) for r in changes.collect()) == [("grant", "SELECT"), ("revoke", "MODIFY")]
     assert access.privilege_changes(wanted, wanted).count() == 0
+
+
+def test_gaps_are_closed_by_what_is_listed(spark):
+    columns = ", ".join(f"{c} string" for c in access.PRIVILEGE)
+    rows = [
+        ("schema", "c", "open", None, "A", "group", "USE_SCHEMA"), ("table", "c", "open", "t", "A", "group", "SELECT"),
+        ("table", "c", "shut", "t", "A", "group", "ALL_PRIVILEGES"), ("volume", "c", "shut", "v", "A", "group", "READ_VOLUME"),
+        ("catalog", "c", None, None, "B", "group", "ALL_PRIVILEGES"), ("table", "c", "shut", "t", "B", "group", "SELECT"),
+        ("catalog", "c", None, None, "C", "group", "USE_CATALOG"), ("schema", "c", "open", None, "C", "group", "SELECT"),
+        ("schema", "c", "open", None, "C", "service", "ALL_PRIVILEGES"),
+    ]
+    in_force = spark.createDataFrame(rows, columns)
+    gaps = access.access_gaps(in_force)
+    assert {tuple(r) for r in gaps.collect()} == {
+        ("c", None, "A", "group", "USE_CATALOG", 4), ("c", "shut", "A", "group", "USE_SCHEMA", 2),
+        ("c", "open", "C", "group", "USE_SCHEMA", 1), ("c", None, "C", "service", "USE_CATALOG", 1),
+    }
+    closing = gaps.selectExpr(
+        "CASE missing WHEN 'USE_CATALOG' THEN 'catalog' ELSE 'schema' END AS level", "catalog_name", "schema_name",
+        "CAST(NULL AS string) AS object_name", "grantee", "principal_kind", "missing AS privilege",
+    )
+    assert access.access_gaps(in_force.unionByName(closing)).count() == 0

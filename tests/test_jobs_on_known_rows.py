@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 import numpy as np
 from pyspark.sql import functions as F
 
-from lakeloom.operators import planar, tessellate
+from lakeloom.operators import hexgrid, planar, tessellate
 from lakeloom.plans import landing, neighbourhoods, pickups, trips
 from lakeloom.sources import catalog
 from lakeloom.sources.trips import TRIP_SCHEMA
@@ -130,3 +130,22 @@ def test_residents_are_spread_by_area(spark):
     box_cells = tessellate.tessellate(spark.createDataFrame([rest[0]], schema), "geometry").where(F.col("cell_id") == most.cell_id)
     cell = box_cells.where("is_core").select(planar.ring_area(F.col("boundary"))).first()[0]
     assert math.isclose(most.residents, cell * (100 / 0.00012 + 50 / 0.0001), rel_tol=1e-9)
+
+
+def test_busy_cells_in_a_row_are_one_hotspot(spark):
+    # Made-up pickups: a row of cells across the edge of two faces of the grid, a busy cell apart, and quiet cells.
+    vector = lambda f: np.array([f["centre"][k] for k in "xyz"])
+    faces = [vector(f) for f in spark.range(1).select(hexgrid.faces(9)).first()[0]]
+    near = max(faces[1:], key=lambda f: f @ faces[0])
+    middle, along = faces[0] + near, near - faces[0]
+    row = [middle / np.linalg.norm(middle) + along / np.linalg.norm(along) * step * 2e-5 for step in range(-20, 21)]
+    points = [(math.degrees(math.asin(v[2] / np.linalg.norm(v))), math.degrees(math.atan2(v[1], v[0]))) for v in row]
+    trips_at = [(lat, lng, 50) for lat, lng in [*points, (40.7, -73.9)]] + [(-30.0, i / 10, 1) for i in range(400)]
+    pickups_at = spark.createDataFrame(trips_at, "Pickup_Latitude double, Pickup_Longitude double, n int").selectExpr(
+        "Pickup_Latitude", "Pickup_Longitude", "explode(sequence(1, n))", "1 AS Passenger_Count"
+    )
+    spots = pickups.pickup_hotspots(pickups_at).collect()
+    cells = {r.cell_id: r.trips for r in pickups.pickup_cells(pickups_at).collect() if r.trips >= 50}
+    assert {r.cell_id: r.trips for r in spots} == cells and len(cells) > 15
+    sizes = {r.hotspot_id: (r.hotspot_cells, r.hotspot_trips) for r in spots}
+    assert sorted(sizes.values()) == [(1, 50), (len(cells) - 1, 41 * 50)] and all(h == min(r.cell_id for r in spots if r.hotspot_id == h) for h in sizes)

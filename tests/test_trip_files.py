@@ -59,3 +59,24 @@ def test_removing_a_table_takes_its_files_only(spark):
         assert (tables.row_count("trips"), tables.folder_exists("trips")) == (None, False)
         assert (tables.row_count("trips_kept"), tables.folder_exists("trips_kept")) == (3, True)
     tables.remove("trips_kept")
+
+
+def test_a_file_delivered_again_replaces_its_rows_only(spark, tmp_path):
+    # Made-up deliveries: file name to vendors; None stands for an unknown header.
+    first = {"2019-11/a.csv": ["A1", "A1", "A2"], "2019-11/b.csv": ["B1"], "2019-12/c.csv": ["C1"], "2020-01/d.csv": ["D1"], "e.csv": ["E1"]}
+    second = {"2019-11/a.csv": ["A2", "A3"], "2019-12/c.csv": [], "2020-01/d.csv": None, "2020-02/f.csv": ["F1"], "e.csv": ["E2"]}
+    tables, schema = OwnTables(spark, "redelivery_test"), "file_name string, line string"
+
+    def deliver(number, files):
+        lines = [(name, line) for name, vendors in files.items() for line in (["odd"] if vendors is None else [POSITIONS, *(f"{v},2019-11-05 10:00:00" for v in vendors)])]
+        folder = str(tmp_path / f"delivery{number}")
+        spark.createDataFrame(lines, schema).coalesce(1).write.partitionBy("file_name").text(folder)
+        raw = landing.deliver_files(spark, folder, tables.name("raw"), str(tmp_path / "out"), "file_name")
+        return sorted((r.file_name, r.Vendor) for r in raw.collect())
+
+    rows = lambda files: sorted((name, vendor) for name, vendors in files.items() for vendor in vendors or [])
+    assert deliver(1, first) == rows(first)
+    both = rows(first | second)
+    assert deliver(2, second) == both and deliver(3, second) == both
+    assert spark.sql(f"DESCRIBE EXTENDED {tables.name('raw')}").where("col_name = 'Location'").first().data_type.endswith("/out/trips_raw")
+    tables.remove("raw")
