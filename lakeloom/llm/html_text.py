@@ -1,11 +1,12 @@
 """Main text of web pages by text-to-tag ratio.
 
-The standard library's parser streams a page as events.  Block-level tags end a
+The standard library's parser streams a page as events.  Block elements end a
 line; each line has a ratio of text to tags.  Ratios are smoothed along the
 page, and lines above a threshold taken from the page's own ratios are
 content.  The smallest element that holds all of the content is the article, and
 all its lines belong to it, also short ones, save those of elements that surround
 articles.  Such an element counts as surroundings only while the content lies elsewhere.
+Where no tag marks the article, parts without content that mostly consist of links are menus.
 """
 
 from __future__ import annotations
@@ -22,13 +23,18 @@ from pyspark.sql import functions as F
 from lakeloom.context import read_table, ship_package
 
 #: Elements whose text is never read.
-EXCLUDED = frozenset("title script style noscript template iframe object svg math button select textarea".split())
+EXCLUDED = frozenset("title script style noscript template iframe object svg button select textarea".split())
 #: Elements of links, which never hold an article, and others that mostly surround one.
 LINKS = frozenset("nav menu".split())
 AROUND = LINKS | frozenset("footer aside form dialog".split())
 #: Elements that can hold an article or a part of the page around it.
 CONTAINERS = frozenset("html body main article section div header table tbody tr td blockquote details".split())
-#: Elements that stand within a line.
+#: Elements that end a line.
+BLOCKS = AROUND | CONTAINERS | frozenset(
+    "address caption center dd dir dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend li ol optgroup option p pre search summary"
+    " tfoot th thead ul".split()
+)
+#: Elements that stand within a line, whatever their class; others that are no blocks do so too if no class marks them.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -42,6 +48,8 @@ SURROUNDING = frozenset(
     " disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies respond share"
     " sharing sidebar signup social sponsored subscribe toolbar widget".split()
 )
+#: Links that make a menu.
+MENU_LINKS = 3
 SPREAD = 1.0
 KERNEL = [math.exp(-(d * d) / (2 * SPREAD * SPREAD)) for d in range(-3, 4)]
 
@@ -54,6 +62,9 @@ class LineParser(HTMLParser):
         self.lines: list[tuple[str, int, int]] = []
         #: Of each element its parent, its tag, whether it may surround an article, and whether it is or lies in one.
         self.parents, self.tags_of, self.around, self.marked = [-1], [""], [False], [False]
+        #: Of each element the links and the length of linked text that it holds directly.
+        self.links, self.linked = [0], [0]
+        self.in_link = False
         self.open = [0]
         self.excluded: list[str] = []
         self.text: list[str] = []
@@ -80,16 +91,19 @@ class LineParser(HTMLParser):
             if tag == self.excluded[0] or tag in ("article", "main"):
                 self.excluded.append(tag)
             return
-        if tag in INLINE:
+        if tag in EXCLUDED:
+            self.excluded.append(tag)
+            return
+        if tag in INLINE or tag not in BLOCKS and (tag in VOID or not self.surrounds(tag, attrs)):
             if tag == "br":
                 self.text.append(" ")
+            if tag == "a":
+                self.in_link = True
+                self.links[self.open[-1]] += 1
             return
         self.end_line()
         if tag in VOID:
             return
-        if tag in EXCLUDED:
-            self.excluded.append(tag)
-            return
         above = self.tags_of[self.open[-1]]
         if above == "p" or above == tag and tag in UNCLOSED:
             self.open.pop()
@@ -98,12 +112,17 @@ class LineParser(HTMLParser):
         self.marked.append(self.marked[parent] or tag in ("article", "main"))
         self.parents.append(parent)
         self.tags_of.append(tag)
+        self.links.append(0)
+        self.linked.append(0)
         self.open.append(len(self.parents) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
-        if tag == "br" and not self.excluded:
-            self.text.append(" ")
+        if not self.excluded:
+            if tag == "br":
+                self.text.append(" ")
+            elif tag in BLOCKS:
+                self.end_line()
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -115,17 +134,21 @@ class LineParser(HTMLParser):
             if tag not in ("body", "html") and not (tag in ("article", "main") and self.marked[self.open[-1]]):
                 return
             self.excluded.clear()  # the excluded element was never closed
+        if tag == "a" or tag in BLOCKS:
+            self.in_link = False
         if tag in INLINE:
             return
-        self.end_line()
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.tags_of[self.open[depth]] == tag:
-                del self.open[depth:]
-                break
+        depth = next((d for d in range(len(self.open) - 1, 0, -1) if self.tags_of[self.open[d]] == tag), None)
+        if depth or tag in BLOCKS:
+            self.end_line()
+        if depth:
+            del self.open[depth:]
 
     def handle_data(self, data: str) -> None:
         if not self.excluded:
             self.text.append(data)
+            if self.in_link:
+                self.linked[self.open[-1]] += len(data.strip())
 
 
 def content_lines(lines: list[tuple[str, int, int]], tags_of: list[str]) -> list[bool]:
@@ -150,18 +173,21 @@ def surroundings(parser: LineParser, content: list[bool]) -> list[bool]:
     An element that holds most of the page's content is none of them, unless the
     page marks an article elsewhere, as a page with long comments does.
     """
-    weight, marked = [0] * len(parser.parents), [0] * len(parser.parents)
+    weight, marked, size = ([0] * len(parser.parents) for _ in range(3))
+    links, linked = parser.links.copy(), parser.linked.copy()
     for (text, _, element), counts in zip(parser.lines, content, strict=True):
         weight[element] += len(text) * counts
         marked[element] += len(text) * parser.marked[element]
+        size[element] += len(text)
     for e in range(len(weight) - 1, 0, -1):  # a child always has a larger number than its parent
-        weight[parser.parents[e]] += weight[e]
-        marked[parser.parents[e]] += marked[e]
+        for counts in (weight, marked, size, links, linked):
+            counts[parser.parents[e]] += counts[e]
     out = [False] * len(weight)
     for e in range(1, len(weight)):
         tag = parser.tags_of[e]
         holds_article = tag not in LINKS and 2 * weight[e] > weight[0] and (tag == "form" or marked[e] == marked[0])
-        out[e] = out[parser.parents[e]] or parser.around[e] and not holds_article
+        menu = not parser.marked[e] and not weight[e] and links[e] >= MENU_LINKS and 2 * linked[e] > size[e]
+        out[e] = out[parser.parents[e]] or menu or parser.around[e] and not holds_article
     return out
 
 
@@ -211,8 +237,8 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add ``text``, the main text of each page, and ``n_chars``, its code points.
 
     A null or empty page, or one without an article, has an empty text.  Pages are
-    parsed whole and row by row, without a shuffle; existing columns named
-    ``text`` or ``n_chars`` are replaced.
+    parsed whole and row by row, without a shuffle, so repeated rows have equal results and an
+    empty table stays empty; existing columns named ``text`` or ``n_chars`` are replaced.
     """
     ship_package(pages.sparkSession)
 

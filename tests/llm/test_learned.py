@@ -56,6 +56,38 @@ def test_pages_without_text(page):
     assert html_text.main_text(page) in ("", "<")
 
 
+TOPICS = "".join(f"<div><a href=/{i}>Topic {i}</a></div>" for i in range(8))
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><div><div>{TOPICS}</div><div><div>A title</div><div>{LEAD}</div><div>{REST}</div><div>Short.</div></div><div>{TOPICS}</div></div></body>",
+    f"<body><div>{TOPICS}</div><div>A title</div><div>{LEAD}</div><div>{REST}</div><div>Short.</div><div>{TOPICS}</div></body>",
+    f"<body><h1>A title</h1><p>{LEAD}</p><ul>{TOPICS}</ul><p>{REST}</p><p>Short.</p></body>",
+])
+def test_ratios_find_the_article_where_no_tag_or_name_tells(page, monkeypatch):
+    article = ["A title", LEAD.strip(), REST.strip(), "Short."]
+    assert html_text.main_text(page).split("\n") == article
+    monkeypatch.setattr(html_text, "content_lines", lambda lines, tags_of: [True] * len(lines))
+    assert html_text.main_text(page).split("\n") != article
+
+
+@pytest.mark.parametrize("inside, text", [
+    ("one <script>1</script> two", "one two"), ("one <svg><text>x</text></svg><button>Buy</button>two", "one two"),
+    ("<ruby>k<rt>n</rt></ruby> <acronym>HTML</acronym> <my-word>x</my-word>", "kn HTML x"),
+    ("<math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds", "x=2 holds"), ("one<hr/>two<br/>three", "one\ntwo three"),
+])
+def test_only_blocks_end_a_line(inside, text):
+    assert html_text.main_text(f"<article><p>{inside}</p></article>") == text
+
+
+def test_pages_of_odd_tables(spark):
+    page = PAGE % f"<article><p>{LEAD}</article>"
+    rows = spark.createDataFrame([(page, "mine", "x"), (page, "mine", "x"), (None, "mine", "x"), ("", None, None)], "html string, text string, n_chars string")
+    text = LEAD.strip()
+    assert sorted((r.text, r.n_chars) for r in html_text.extract_text(rows).collect()) == [("", 0), ("", 0), (text, len(text)), (text, len(text))]
+    assert html_text.extract_text(rows.limit(0)).count() == 0
+
+
 def test_urls(spark):
     known = {
         "http://A.com/x": ("a.com", "/x", "com/", "allow"),
