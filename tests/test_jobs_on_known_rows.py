@@ -149,3 +149,11 @@ def test_busy_cells_in_a_row_are_one_hotspot(spark):
     assert {r.cell_id: r.trips for r in spots} == cells and len(cells) > 15
     sizes = {r.hotspot_id: (r.hotspot_cells, r.hotspot_trips) for r in spots}
     assert sorted(sizes.values()) == [(1, 50), (len(cells) - 1, 41 * 50)] and all(h == min(r.cell_id for r in spots if r.hotspot_id == h) for h in sizes)
+
+
+def test_only_pickups_close_to_an_edge_are_tested(spark):
+    ring = [[0.0, 0.0], [0.4, 0.0], [0.0, 0.3], [0.0, 0.0]]
+    zones = spark.createDataFrame([("a", 0, 1, ("Polygon", 4326, [[ring]]))], "file_path string, feature_ordinal int, zone_id bigint, geometry struct<type:string,srid:int,coordinates:array<array<array<array<double>>>>>")
+    tested = pickups.zone_tiles(zones).where("_sides is not null").select("_tx", "_ty").distinct().count()
+    small = pickups.PIP_TILE / pickups.PIP_SPLIT
+    assert tested * small**2 < 0.05 * 0.06  # a twentieth of the zone's area
