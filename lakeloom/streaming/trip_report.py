@@ -20,11 +20,12 @@ from lakeloom.sources.trips import TRIP_SCHEMA
 
 def _report_writer(report_dir: str):
     def write(batch: DataFrame, epoch: int) -> None:
+        # The file is written after a shuffle: without one, its task would also hold the state of all partitions.
         batch.select(
             "Vendor",
             "Pickup_Date",
             F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias("Average_Passengers"),
-        ).coalesce(1).write.mode("overwrite").parquet(f"{report_dir}/batch={epoch}")
+        ).repartition(1).write.mode("overwrite").parquet(f"{report_dir}/batch={epoch}")
 
     return write
 
