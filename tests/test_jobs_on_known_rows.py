@@ -157,3 +157,16 @@ def test_only_pickups_close_to_an_edge_are_tested(spark):
     tested = pickups.zone_tiles(zones).where("_sides is not null").select("_tx", "_ty").distinct().count()
     small = pickups.PIP_TILE / pickups.PIP_SPLIT
     assert tested * small**2 < 0.05 * 0.06  # a twentieth of the zone's area
+
+
+def test_sides_right_of_a_tile_count_as_one(spark):
+    """A ragged side far to the right adds one side to the test of a point, not one for each tooth."""
+    teeth = [[0.008 + 0.0005 * (i % 2), 0.001 + 0.0002 * i] for i in range(41)]
+    ring = [[0.0007, 0.001], *teeth, [0.0007, 0.009], [0.0007, 0.001]]
+    zones = spark.createDataFrame([("a", 0, 1, ([[ring]],))], "file_path string, feature_ordinal int, zone_id long, geometry struct<coordinates:array<array<array<array<double>>>>>")
+    left = pickups.zone_tiles(zones).where("_level = 2 AND _tx = 0 AND _ty BETWEEN 2 AND 5").select(F.size(F.flatten(F.flatten("_sides")))).collect()
+    assert [r[0] for r in left] == [2] * 4
+    points = np.random.default_rng(4).uniform(0, 0.01, (800, 2)).tolist()
+    raw = trip_table(spark, [{"Pickup_Longitude": x, "Pickup_Latitude": y} for x, y in [*points, *ring]])
+    whole = raw.join(zones).where(pickups.in_region(F.col("geometry.coordinates"), F.col("Pickup_Longitude"), F.col("Pickup_Latitude"))).count()
+    assert pickups.pickups_per_zone(raw, zones).first().pickups == whole > 300
